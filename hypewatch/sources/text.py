@@ -53,3 +53,17 @@ def read_pairs(spark: SparkSession, paths) -> DataFrame:
     return (lines.filter(F.col("value").rlike(PAIR_PATTERN))
             .select(day.alias("day"), n.alias("n"))
             .filter(F.col("day").isNotNull() & F.col("n").isNotNull()))
+
+
+def read_trend_reports(spark: SparkSession, paths) -> DataFrame:
+    """Lines of search-interest report files: ``report, line_no, value``.
+
+    Each file is read whole (reports are small), split into lines and
+    numbered from 1; files are processed in parallel and named by path.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("report"),
+        F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n").alias("lines"))
+    numbered = files.select("report", F.inline(F.arrays_zip(
+        F.sequence(F.lit(1), F.size("lines")).alias("line_no"), F.col("lines").alias("value"))))
+    return numbered.select("report", F.col("line_no").cast("int").alias("line_no"), "value")
