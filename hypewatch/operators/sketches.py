@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hypewatch.session import materialize
+
 # The per-partition summary runs in Python workers; ship this module's
 # functions by value so workers need only pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,7 +65,8 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     k = int(-(-2 // error)) if error > 0 else 1000
     name = name or key
     summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(_partition_summary(k), _SUMMARY)
-    merged = summaries.groupBy("key").agg(F.sum("c").alias("c"), F.sum("total").alias("total"))
+    # At most k counters per partition: small, and read three times below.
+    merged = materialize(summaries.groupBy("key").agg(F.sum("c").alias("c"), F.sum("total").alias("total")))
     total = merged.select(F.sum("total")).scalar()
     counters = merged.filter(F.col("key").isNotNull())
     cut = (counters.orderBy(F.col("c").desc()).limit(k + 1)

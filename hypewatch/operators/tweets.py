@@ -27,34 +27,46 @@ def read_tweet_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     ``user_id``, ``user_name``, ``screen_name``, ``followers``,
     ``coordinates`` and ``is_notice``. Fields of a line that is not one JSON
     object are all NULL.
+
+    Each line is parsed exactly once. The fields leave the parse through a
+    one-row generator (``inline`` of a one-element array): Catalyst can push
+    filters through projections, where it would copy the whole JSON parse
+    into the filter once per field it tests, but it cannot push a filter on
+    generated columns below the generator.
     """
     v = F.col(value)
-    parsed = parse_tweet(v)
-    with_parse = lines.withColumn("_j", parsed)
+    keep = list(lines.columns)
+    parsed = lines.select(*keep, parse_tweet(v).alias("_j"))
     j = F.col("_j")
-    obj = is_json_object(v, j)
-
-    def field(c: Column) -> Column:
-        return F.when(F.col("is_object"), c)
-
-    out = (
-        with_parse
-        .withColumn("is_blank", is_blank(v))
-        .withColumn("is_object", F.coalesce(obj, F.lit(False)))
-        .withColumn("id", field(j["id"]))
-        .withColumn("text", field(j["text"]))
-        .withColumn("created_text", field(j["created_at"]))
-        .withColumn("retweet_count", field(j["retweet_count"]))
-        .withColumn("user_id", field(j["user"]["id"]))
-        .withColumn("user_name", field(j["user"]["name"]))
-        .withColumn("screen_name", field(j["user"]["screen_name"]))
-        .withColumn("followers", field(j["user"]["followers_count"]))
-        .withColumn("coordinates", field(j["geo"]["coordinates"]))
-        .withColumn("is_notice", F.col("is_object") & (j["delete"].isNotNull() | j["limit"].isNotNull()))
-        .withColumn("created_at", created_instant(F.col("created_text")))
-        .drop("_j")
+    # Shared pieces are attributes of a projection of their own, so the
+    # generator reads them instead of recomputing them per field.
+    checked = parsed.select(
+        *keep, "_j",
+        F.coalesce(is_json_object(v, j), F.lit(False)).alias("_obj"),
+        is_blank(v).alias("_blank"))
+    checked = checked.select(*keep, "_j", "_obj", "_blank",
+                             F.when(F.col("_obj"), j["created_at"]).alias("_created"))
+    obj = F.col("_obj")
+
+    def field(c: Column, name: str) -> Column:
+        return F.when(obj, c).alias(name)
+
+    fields = F.struct(
+        F.col("_blank").alias("is_blank"),
+        obj.alias("is_object"),
+        field(j["id"], "id"),
+        field(j["text"], "text"),
+        F.col("_created").alias("created_text"),
+        field(j["retweet_count"], "retweet_count"),
+        field(j["user"]["id"], "user_id"),
+        field(j["user"]["name"], "user_name"),
+        field(j["user"]["screen_name"], "screen_name"),
+        field(j["user"]["followers_count"], "followers"),
+        field(j["geo"]["coordinates"], "coordinates"),
+        (obj & (j["delete"].isNotNull() | j["limit"].isNotNull())).alias("is_notice"),
+        created_instant(F.col("_created")).alias("created_at"),
     )
-    return out
+    return checked.select(*keep, F.inline(F.array(fields)))
 
 
 def with_reason(fields: DataFrame) -> DataFrame:

@@ -10,6 +10,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables of raw lines, where the per-row work (JSON parsing, regular
+# expressions) dominates and a scan of few splits would leave cores idle.
+LINE_TABLES = {"tweet_lines", "tweet_archive", "news_lines", "press_lines"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    A large input already has many splits and is returned unchanged; a small
+    file (one Parquet row group is one split) would otherwise be parsed by a
+    single task. The extra shuffle only happens for such small inputs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (no inference)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name in LINE_TABLES else df
