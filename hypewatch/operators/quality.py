@@ -1,6 +1,6 @@
 """Checks run before data is merged: batches, archive rows, dumps."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypewatch.functions.dates import hours_between
@@ -12,26 +12,27 @@ def batch_report(classified: DataFrame, late_hours: int = LATE_HOURS) -> DataFra
     """Per batch: lines, usable, quarantined, re-delivered and late lines.
 
     A usable line is re-delivered when a usable line with the same id comes
-    earlier (by landed_at, then line_id). The first delivery of each id is
-    found with one aggregate by id, so the plan shuffles by id once and by
-    batch once.
+    earlier (by landed_at, then line_id). Every id has exactly one first
+    delivery, so a batch's re-deliveries are its usable lines minus the
+    first deliveries it holds. Both counts are aggregates that combine on
+    the map side; no line is joined back, so a heavily re-delivered id or
+    the many lines without an id never meet in one task.
     """
-    usable = classified.filter(F.col("reason").isNull())
-    first = (usable.groupBy("id")
-             .agg(F.min(F.struct("landed_at", "line_id")).alias("first")))
-    flagged = (classified.join(first, "id", "left")
-               .withColumn("is_usable", F.col("reason").isNull())
-               .withColumn("is_redelivered", F.col("is_usable")
-                           & (F.col("first.line_id") != F.col("line_id")))
-               .withColumn("is_late", F.col("is_usable")
-                           & (hours_between(F.col("landed_at"), F.col("created_at")) > late_hours)))
-    return (flagged.groupBy("batch")
-            .agg(F.min("landed_at").alias("landed_at"),
-                 F.count(F.lit(1)).alias("n_lines"),
-                 F.count_if(F.col("is_usable")).alias("n_usable"),
-                 F.count_if(~F.col("is_usable")).alias("n_quarantined"),
-                 F.count_if(F.col("is_redelivered")).alias("n_redelivered"),
-                 F.count_if(F.col("is_late")).alias("n_late")))
+    is_usable = F.col("reason").isNull()
+    late = is_usable & (hours_between(F.col("landed_at"), F.col("created_at")) > late_hours)
+    per_batch = (classified.groupBy("batch")
+                 .agg(F.min("landed_at").alias("landed_at"),
+                      F.count(F.lit(1)).alias("n_lines"),
+                      F.count_if(is_usable).alias("n_usable"),
+                      F.count_if(~is_usable).alias("n_quarantined"),
+                      F.count_if(late).alias("n_late")))
+    first = (classified.filter(is_usable).groupBy("id")
+             .agg(F.min(F.struct("landed_at", "line_id", "batch")).alias("first")))
+    firsts = first.groupBy(F.col("first.batch").alias("batch")).agg(F.count(F.lit(1)).alias("n_first"))
+    return (per_batch.join(firsts, "batch", "left")
+            .select("batch", "landed_at", "n_lines", "n_usable", "n_quarantined",
+                    (F.col("n_usable") - F.coalesce(F.col("n_first"), F.lit(0))).alias("n_redelivered"),
+                    "n_late"))
 
 
 def late_lines(usable: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
@@ -95,34 +96,52 @@ def redeliveries(usable: DataFrame, archive: DataFrame) -> DataFrame:
             .filter(F.col("n_lines") + F.col("n_archive_rows") >= 2))
 
 
-def latest_versions(usable_flat: DataFrame, archive: DataFrame) -> DataFrame:
-    """One row per id: its latest delivered version, tagged with its origin.
+def version_order(origin="origin") -> F.Column:
+    """Sort key of the versions of one tweet; the smallest key wins.
 
     A batch line beats any archive row; among lines the latest ``landed_at``
     wins, then the largest ``line_id``. Among archive rows the largest
     ``followers`` wins (NULL lowest), then the smallest message, date, user
-    and user_id (NULL last). ``usable_flat`` holds the six archive fields plus
-    ``landed_at`` and ``line_id``. One window sorted within the id partitions.
+    and user_id (NULL last). Struct fields compare in order, so the whole
+    rule is one value that ``min_by`` can aggregate.
+    """
+    def nulls_last(c):
+        return [F.col(c).isNull(), F.col(c)]
+
+    return F.struct(
+        (F.col(origin) != "batch"),
+        -F.unix_micros(F.col("landed_at")),
+        -F.col("line_id"),
+        F.col("followers").isNull(), -F.col("followers"),
+        *nulls_last("message"), *nulls_last("date"), *nulls_last("user"), *nulls_last("user_id"),
+    )
+
+
+def pick_latest(candidates: DataFrame, payload) -> DataFrame:
+    """One row per id: the version with the smallest :func:`version_order`.
+
+    An aggregate rather than a window: versions of one id are reduced on
+    the map side before the shuffle, so an id delivered very many times
+    does not load one task with all its copies.
+    """
+    payload = list(payload)
+    best = (candidates.groupBy("id")
+            .agg(F.min_by(F.struct(*payload), version_order()).alias("_v")))
+    return best.select("id", *[F.col(f"_v.{c}").alias(c) for c in payload])
+
+
+def latest_versions(usable_flat: DataFrame, archive: DataFrame) -> DataFrame:
+    """One row per id: its latest delivered version, tagged with its origin.
+
+    ``usable_flat`` holds the six archive fields plus ``landed_at`` and
+    ``line_id``; archive rows without an id are dropped.
     """
     cols = ["id", "message", "date", "user_id", "user", "followers"]
     lines = usable_flat.select(*cols, "landed_at", "line_id", F.lit("batch").alias("origin"))
     rows = archive.filter(F.col("id").isNotNull()).select(
         *cols, F.lit(None).cast("timestamp").alias("landed_at"),
         F.lit(None).cast("bigint").alias("line_id"), F.lit("archive").alias("origin"))
-    key = Window.partitionBy("id").orderBy(
-        (F.col("origin") == "batch").desc(),
-        F.col("landed_at").desc_nulls_last(),
-        F.col("line_id").desc_nulls_last(),
-        F.col("followers").desc_nulls_last(),
-        F.col("message").asc_nulls_last(),
-        F.col("date").asc_nulls_last(),
-        F.col("user").asc_nulls_last(),
-        F.col("user_id").asc_nulls_last(),
-    )
-    return (lines.unionByName(rows)
-            .withColumn("_rn", F.row_number().over(key))
-            .filter(F.col("_rn") == 1)
-            .select(*cols, "origin"))
+    return pick_latest(lines.unionByName(rows), cols[1:] + ["origin"]).select(*cols, "origin")
 
 
 def export_differences(weeks: DataFrame, report_a: int, report_b: int) -> DataFrame:
