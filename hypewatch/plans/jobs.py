@@ -125,13 +125,12 @@ def run_archive_upsert(spark, tables, table):
     root = table.rstrip("/")
     done = versions.committed_versions(spark, root)
     if done:
-        current = spark.read.schema(versions.VERSIONED).parquet(f"{root}/version={done[-1]}")
+        current = versions.read_version(spark, root)
     else:
         current = versions.start_version(study.table(spark, tables, "tweet_archive"))
     lines = tweets.usable_flat(study.table(spark, tables, "tweet_lines"))
-    nxt = (done[-1] + 1) if done else 0
-    versions.merge_lines(current, lines).write.parquet(f"{root}/version={nxt}")
-    versions.commit_version(spark, root, nxt)
+    nxt = (max(done) + 1) if done else 0
+    versions.write_version(spark, root, nxt, versions.merge_lines(current, lines))
     return nxt
 
 
