@@ -15,7 +15,7 @@ def table_path(root: str, name: str) -> str:
 LINE_TABLES = {"tweet_lines", "tweet_archive", "news_lines", "press_lines"}
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, known_splits: int | None = None) -> DataFrame:
     """Round-robin a scan over all cores when it has fewer splits than cores.
 
     A large input already has many splits and is returned unchanged; a small
@@ -23,12 +23,22 @@ def spread(df: DataFrame) -> DataFrame:
     single task. The extra shuffle only happens for such small inputs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    splits = df.rdd.getNumPartitions() if known_splits is None else known_splits
+    return df.repartition(cores) if splits < cores else df
+
+
+# Number of scan splits per table location, found once per session: counting
+# them plans the scan, which is not free when a job reads many tables.
+_SPLITS: dict[tuple[str, str], int] = {}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (no inference)."""
-    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
-    return spread(df) if name in LINE_TABLES else df
+    path = table_path(root, name)
+    df = spark.read.schema(TABLES[name]).parquet(path)
+    if name not in LINE_TABLES:
+        return df
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _SPLITS:
+        _SPLITS[key] = df.rdd.getNumPartitions()
+    return spread(df, _SPLITS[key])
