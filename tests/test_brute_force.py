@@ -190,3 +190,13 @@ def test_approx_panel_summary_rank_error(spark, tables):
             h = 1 + (n - 1) * p
             ranks = [i + 1 for i, v in enumerate(col) if v == q]
             assert ranks and min(abs(k - h) for k in ranks) <= 0.01 * n + 1
+
+
+def test_model_jobs_accept_a_prepared_panel(spark, tables):
+    root, _ = tables
+    prepared = panel.daily_panel(spark, root).cache()
+    a = sorted(map(tuple, models.ols_fits(spark, root, panel=prepared).collect()), key=repr)
+    b = sorted(map(tuple, models.ols_fits(spark, root).collect()), key=repr)
+    prepared.unpersist()
+    assert [r[:5] for r in a] == [r[:5] for r in b]
+    assert [x[5:] == pytest.approx(y[5:], nan_ok=True) for x, y in zip(a, b)] == [True] * len(a)
