@@ -181,3 +181,26 @@ def plot_series(spark: SparkSession, root: str, starts=None) -> DataFrame:
             cond = cond & F.col("value").isNotNull()
         keep = keep | cond
     return points.filter(keep)
+
+
+def weekly_panel_containing_week(spark: SparkSession, root: str,
+                                 report_id: int = study.SEARCH_REPORT) -> DataFrame:
+    """Weekly means over the real Sunday-to-Saturday weeks of the reports.
+
+    The study's week key can give a day the search interest of a week that
+    has not begun yet. Here every panel day belongs to the week starting on
+    the Sunday on or before it; measures are averaged over the week's panel
+    rows (NULLs skipped, as doubles), and the week carries the search
+    interest of the report row starting that Sunday (the latest such row if
+    a report repeats it).
+    """
+    daily = daily_panel(spark, root)
+    week_start = F.date_sub(F.col("day"), F.dayofweek("day") - 1)
+    measures = ["price", "n_transactions", "n_tweets", "n_news", "n_press"]
+    weeks = (daily.withColumn("week_start", week_start).groupBy("week_start")
+             .agg(F.count(F.lit(1)).alias("n_days"), *[F.avg(m).alias(m) for m in measures]))
+    interest = (report_weeks(spark, root, report_id).filter(F.col("week_start").isNotNull())
+                .groupBy("week_start").agg(F.max_by("value", "line_no").alias("search_interest")))
+    return (weeks.join(interest, "week_start", "left")
+            .select("week_start", F.date_add("week_start", 6).alias("week_end"), "n_days",
+                    *[F.col(m).cast("double").alias(m) for m in measures], "search_interest"))

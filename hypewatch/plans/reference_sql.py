@@ -522,3 +522,15 @@ BY_QUERY = {
     "regression_residuals": REGRESSION_RESIDUALS,
     "residual_autocorrelation": RESIDUAL_AUTOCORRELATION,
 }
+
+WEEKLY_PANEL_CONTAINING_WEEK = f"""WITH {DAILY_PANEL_CTE},
+w AS (SELECT day - CAST(dayofweek(day) AS INTEGER) AS week_start, * FROM panel),
+agg AS (SELECT week_start, COUNT(*) AS n_days, AVG(price) AS price, AVG(n_transactions) AS n_transactions,
+               AVG(n_tweets) AS n_tweets, AVG(n_news) AS n_news, AVG(n_press) AS n_press FROM w GROUP BY 1),
+si AS (SELECT week_start, arg_max_null(value, line_no) AS search_interest FROM weeks
+       WHERE report_id = 1 AND week_start IS NOT NULL GROUP BY 1)
+SELECT agg.week_start, CAST(agg.week_start + 6 AS DATE) AS week_end, n_days, price, n_transactions, n_tweets,
+       n_news, n_press, si.search_interest
+FROM agg LEFT JOIN si USING (week_start)"""
+
+BY_QUERY["weekly_panel_containing_week"] = WEEKLY_PANEL_CONTAINING_WEEK
