@@ -92,13 +92,20 @@ def shifted_utc_day(instant: Column, hours: int) -> Column:
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
 
 
-def study_week(day: Column) -> Column:
-    """Week number of the study: ``floor(day of year / 7) + 1``.
-
-    January 1-6 are week 1 and December 31 is week 53. This is not the ISO
-    week; weekly search rows are matched to days by ``(year, study_week)``.
+def study_week(day: Column, rule: str = "yday") -> Column:
+    """Week number of the study.
+
+    ``rule='yday'`` (default): ``floor(day of year / 7) + 1``, so January
+    1-6 are week 1 and December 31 is week 53. ``rule='sequential'``:
+    ``floor((day of year - 1) / 7) + 1``, seven-day blocks from January 1.
+    Neither is the ISO week; weekly search rows are matched to days by
+    ``(year, study_week)``.
     """
-    return (F.floor(F.dayofyear(day) / 7) + 1).cast("int")
+    if rule == "yday":
+        return (F.floor(F.dayofyear(day) / 7) + 1).cast("int")
+    if rule == "sequential":
+        return (F.floor((F.dayofyear(day) - 1) / 7) + 1).cast("int")
+    raise ValueError(f"unknown week rule {rule!r}")
 
 
 def hours_between(later: Column, earlier: Column) -> Column:

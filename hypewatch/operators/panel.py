@@ -33,11 +33,32 @@ def mask_coverage(df: DataFrame, col: str, start, outages=(), day: str = "day")
     return df.withColumn(col, F.when(observed, F.col(col)))
 
 
-def with_calendar(df: DataFrame, day: str = "day") -> DataFrame:
-    """Add year, month and the study week (``floor(day of year / 7) + 1``)."""
+def with_calendar(df: DataFrame, day: str = "day", week_rule: str = "yday") -> DataFrame:
+    """Add year, month and the study week (see :func:`study_week`)."""
     return (df.withColumn("year", F.year(day))
             .withColumn("month", F.month(day))
-            .withColumn("week", study_week(F.col(day))))
+            .withColumn("week", study_week(F.col(day), week_rule)))
+
+
+def coerce_columns(df: DataFrame, types: dict) -> DataFrame:
+    """Convert text columns to ``date``, ``double`` or ``int``; failures become NULL.
+
+    Integers are taken by truncating the number toward zero (``"2.9"`` gives
+    2); dates must be ``yyyy-MM-dd``. Other columns are left as they are.
+    """
+    out = df
+    for name, kind in types.items():
+        c = F.trim(F.col(name).cast("string"))
+        if kind == "date":
+            value = F.try_to_date(c, "yyyy-MM-dd")
+        elif kind == "double":
+            value = c.try_cast("double")
+        elif kind == "int":
+            value = c.try_cast("double").try_cast("int")
+        else:
+            raise ValueError(f"unknown type {kind!r} for {name}")
+        out = out.withColumn(name, value)
+    return out
 
 
 def expand_weeks(weeks: DataFrame, start: str = "week_start") -> DataFrame:

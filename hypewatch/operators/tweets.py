@@ -121,6 +121,19 @@ def flatten_to_archive(fields: DataFrame) -> DataFrame:
     )
 
 
+def flatten_tweets(raw: DataFrame) -> DataFrame:
+    """Six archive fields of tweets already read as nested JSON (``schemas.RAW_TWEET``).
+
+    Keeps every row: ``text`` becomes ``message``, ``created_at`` becomes
+    ``date`` (text unchanged), and the author's id, display name and
+    followers come out of the ``user`` struct.
+    """
+    return raw.select(
+        F.col("id"), F.col("text").alias("message"), F.col("created_at").alias("date"),
+        F.col("user.id").alias("user_id"), F.col("user.name").alias("user"),
+        F.col("user.followers_count").alias("followers"))
+
+
 def consolidate_lines(lines: DataFrame) -> DataFrame:
     """Flat archive rows of every non-blank line, duplicates and ``{}`` kept.
 

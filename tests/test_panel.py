@@ -91,3 +91,17 @@ def test_panel_keeps_spine_rows_and_price_duplicates(spark):
     assert panel.columns == ["day", "year", "month", "week", "price", "ask", "bid", "last", "volume",
                              "n_transactions", "n_tweets", "n_news", "n_press", "search_interest",
                              "n_tweets_top_user"]
+
+
+def test_week_rules(spark):
+    from hypewatch.functions.dates import study_week
+    df = spark.createDataFrame([(D(2016, 1, 1),), (D(2016, 1, 7),), (D(2016, 1, 8),), (D(2016, 12, 31),)], "d date")
+    got = df.select(study_week(F.col("d"), "sequential"), study_week(F.col("d"))).collect()
+    assert [tuple(r) for r in got] == [(1, 1), (1, 2), (2, 2), (53, 53)]
+
+
+def test_coerce_columns(spark):
+    df = spark.createDataFrame([("2016-07-01", " 2.9", "7"), ("x", "", "-2.9"), (None, "abc", None)],
+                               "d string, x string, n string")
+    got = P.coerce_columns(df, {"d": "date", "x": "double", "n": "int"}).collect()
+    assert [tuple(r) for r in got] == [(D(2016, 7, 1), 2.9, 7), (None, None, -2), (None, None, None)]

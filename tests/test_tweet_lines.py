@@ -79,3 +79,25 @@ def test_tweet_details_coordinates(spark):
               tweet(3), "{}"]
     got = tweet_details(read_tweet_fields(lines_df(spark, values))).orderBy("id").collect()
     assert [(r.id, r.latitude, r.longitude) for r in got] == [(1, 26.5, 78.25), (2, 26.5, None), (3, None, None)]
+
+
+def test_sql_over_tweets_binds_values(spark):
+    from hypewatch.operators.tweets import query_tweets
+    # Made-up display names; one carries an apostrophe.
+    tweets = spark.createDataFrame([(1, "O'Hara"), (2, "O'Hara"), (3, "Smith")], "id long, user string")
+    out = query_tweets(spark, tweets, "SELECT t.user, COUNT(*) AS n FROM tweets t WHERE t.user = :name GROUP BY t.user",
+                       name="O'Hara")
+    assert [tuple(r) for r in out.collect()] == [("O'Hara", 2)]
+
+
+def test_flatten_nested_tweets_read_with_schema(spark, out_dir):
+    import os
+    from hypewatch.operators.tweets import flatten_tweets
+    from hypewatch.schemas import RAW_TWEET
+    from hypewatch.sources.text import read_tweet_json
+    path = os.path.join(out_dir, "raw.json")
+    with open(path, "w") as f:
+        f.write(tweet(757015984304293888) + "\n{}\n")
+    flat = flatten_tweets(read_tweet_json(spark, path, RAW_TWEET)).collect()
+    assert flat[0].id == 757015984304293888 and flat[0].user == "Some O'Name " and flat[0].followers == 3
+    assert all(v is None for v in flat[1])
