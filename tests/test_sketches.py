@@ -1,7 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
-
 from hypewatch.operators.sketches import approx_distinct_per_key, heavy_hitters
 
 
