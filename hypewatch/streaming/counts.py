@@ -9,7 +9,7 @@ from hypewatch.functions.dates import utc_day
 from hypewatch.operators.rankings import rank_top
 from hypewatch.operators.tweets import read_tweet_fields, tweet_objects, usable_tweets
 from hypewatch.streaming.sources import (
-    landed_batches, latest_epoch, latest_per_key, run_to_end, write_epoch,
+    GROUPED_FILES, landed_batches, latest_epoch, latest_per_key, run_to_end, write_epoch,
 )
 
 DAY_COUNTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType())])
@@ -31,7 +31,9 @@ def stream_tweets_per_day(spark: SparkSession, landing: str, output: str, checkp
     watermark has passed can no longer change. Window state lives in the checkpoint, so a
     restart resumes the counts.
     """
-    fields = read_tweet_fields(landed_batches(spark, landing)).filter(F.col("created_at").isNotNull())
+    # One batch per trigger: the watermark, and so which lines are late,
+    # depends on the batches that came before.
+    fields = read_tweet_fields(landed_batches(spark, landing, 1)).filter(F.col("created_at").isNotNull())
     counts = (fields.select("created_at").withWatermark("created_at", lateness)
               .groupBy(F.window("created_at", "1 day")).agg(F.count(F.lit(1)).alias("n")))
 
@@ -45,13 +47,15 @@ def stream_tweets_per_day(spark: SparkSession, landing: str, output: str, checkp
     return latest_per_key(spark, output, DAY_COUNTS, ["day"]).select("day", "n")
 
 
-def stream_user_daily_counts(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
+def stream_user_daily_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                             files_per_trigger: int = GROUPED_FILES) -> DataFrame:
     """Usable tweet lines per (display name, UTC creation day), kept current.
 
     Update mode: every trigger writes the keys whose counts changed; the
     result is the newest row per key.
     """
-    usable = usable_tweets(landed_batches(spark, landing)).filter(F.col("user_name").isNotNull())
+    usable = usable_tweets(landed_batches(spark, landing, files_per_trigger)).filter(
+        F.col("user_name").isNotNull())
     counts = (usable.groupBy("user_name", utc_day(F.col("created_at")).alias("day"))
               .agg(F.count(F.lit(1)).alias("n")))
     query = (counts.writeStream.outputMode("update")
@@ -62,14 +66,16 @@ def stream_user_daily_counts(spark: SparkSession, landing: str, output: str, che
     return latest_per_key(spark, output, USER_DAY_COUNTS, ["user_name", "day"])
 
 
-def stream_top_users(spark: SparkSession, landing: str, output: str, checkpoint: str, k: int = 10) -> DataFrame:
+def stream_top_users(spark: SparkSession, landing: str, output: str, checkpoint: str, k: int = 10,
+                     files_per_trigger: int = GROUPED_FILES) -> DataFrame:
     """Ranking of the k names with the most tweet lines, redone every trigger.
 
     The stream keeps one running count per name (complete mode); after
     each trigger the top k of all counts so far is written as that epoch's
     ranking. The result is the ranking of the newest epoch.
     """
-    objects = tweet_objects(landed_batches(spark, landing)).filter(F.col("user_name").isNotNull())
+    objects = tweet_objects(landed_batches(spark, landing, files_per_trigger)).filter(
+        F.col("user_name").isNotNull())
     counts = objects.groupBy("user_name").agg(F.count(F.lit(1)).alias("n"))
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
