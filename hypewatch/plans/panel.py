@@ -204,3 +204,24 @@ def weekly_panel_containing_week(spark: SparkSession, root: str,
     return (weeks.join(interest, "week_start", "left")
             .select("week_start", F.date_add("week_start", 6).alias("week_end"), "n_days",
                     *[F.col(m).cast("double").alias(m) for m in measures], "search_interest"))
+
+
+def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of each panel measure: first and last observed day and the
+    number of zero, missing, negative and positive rows.
+
+    Checks the coverage dates and outages before modelling: a measure that
+    is 0 where it should be missing (or the reverse) shows up here.
+    """
+    daily = daily_panel(spark, root)
+    long = daily.select("day", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in P.MEASURES
+    ])).alias("p")).select("p.measure", "day", "p.value")
+    observed = F.col("value").isNotNull()
+    return long.groupBy("measure").agg(
+        F.min(F.when(observed, F.col("day"))).alias("first_observed"),
+        F.max(F.when(observed, F.col("day"))).alias("last_observed"),
+        F.count_if(F.col("value") == 0).alias("n_zero"),
+        F.count_if(~observed).alias("n_missing"),
+        F.count_if(F.col("value") < 0).alias("n_negative"),
+        F.count_if(F.col("value") > 0).alias("n_positive"))

@@ -534,3 +534,13 @@ SELECT agg.week_start, CAST(agg.week_start + 6 AS DATE) AS week_end, n_days, pri
 FROM agg LEFT JOIN si USING (week_start)"""
 
 BY_QUERY["weekly_panel_containing_week"] = WEEKLY_PANEL_CONTAINING_WEEK
+
+PANEL_COVERAGE = f"""WITH {DAILY_PANEL_CTE},
+long AS ({' UNION ALL '.join(f"SELECT '{m}' AS measure, day, CAST({m} AS DOUBLE) AS value FROM panel" for m in _MEASURES)})
+SELECT measure, MIN(day) FILTER (WHERE value IS NOT NULL) AS first_observed,
+       MAX(day) FILTER (WHERE value IS NOT NULL) AS last_observed,
+       COUNT(*) FILTER (WHERE value = 0) AS n_zero, COUNT(*) FILTER (WHERE value IS NULL) AS n_missing,
+       COUNT(*) FILTER (WHERE value < 0) AS n_negative, COUNT(*) FILTER (WHERE value > 0) AS n_positive
+FROM long GROUP BY measure"""
+
+BY_QUERY["panel_coverage"] = PANEL_COVERAGE
