@@ -32,3 +32,22 @@ def is_json_object(value: Column, parsed: Column) -> Column:
         & value.rlike(r"\}\s*$")
         & (parsed[CORRUPT_COLUMN].isNull() | F.json_object_keys(value).isNotNull())
     )
+
+
+# A text field read from a JSON number or boolean comes out as that token's
+# text. Only values of this shape can be such a token.
+_SCALAR_TOKEN = r"^(-?[0-9][0-9.eE+-]*|true|false)$"
+_TOKEN_STARTS = list("-0123456789tf")
+
+
+def text_field(extracted: Column, value: Column, path: str) -> Column:
+    """``extracted`` when the JSON value at ``path`` really is a string, else NULL.
+
+    The type check parses the line again as a Variant, but only for the rare
+    values that look like a number or boolean, so ordinary text costs one
+    regular-expression test.
+    """
+    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(value), path, "variant"))
+    first = F.substring(extracted, 1, 1)
+    maybe_token = first.isin(*_TOKEN_STARTS) & extracted.rlike(_SCALAR_TOKEN)
+    return F.when(maybe_token, F.when(kind == "STRING", extracted)).otherwise(extracted)

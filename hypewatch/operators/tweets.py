@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hypewatch.functions.dates import created_instant
 from hypewatch.functions.text import has_hashtag
-from hypewatch.functions.tweets import is_blank, is_json_object, parse_tweet
+from hypewatch.functions.tweets import is_blank, is_json_object, parse_tweet, text_field
 
 ARCHIVE_COLUMNS = ["id", "message", "date", "user_id", "user", "followers"]
 
@@ -45,7 +45,8 @@ def read_tweet_fields(lines: DataFrame, value: str = "value") -> DataFrame:
         F.coalesce(is_json_object(v, j), F.lit(False)).alias("_obj"),
         is_blank(v).alias("_blank"))
     checked = checked.select(*keep, "_j", "_obj", "_blank",
-                             F.when(F.col("_obj"), j["created_at"]).alias("_created"))
+                             F.when(F.col("_obj"), text_field(j["created_at"], v, "$.created_at"))
+                             .alias("_created"))
     obj = F.col("_obj")
 
     def field(c: Column, name: str) -> Column:
@@ -55,12 +56,12 @@ def read_tweet_fields(lines: DataFrame, value: str = "value") -> DataFrame:
         F.col("_blank").alias("is_blank"),
         obj.alias("is_object"),
         field(j["id"], "id"),
-        field(j["text"], "text"),
+        field(text_field(j["text"], v, "$.text"), "text"),
         F.col("_created").alias("created_text"),
         field(j["retweet_count"], "retweet_count"),
         field(j["user"]["id"], "user_id"),
-        field(j["user"]["name"], "user_name"),
-        field(j["user"]["screen_name"], "screen_name"),
+        field(text_field(j["user"]["name"], v, "$.user.name"), "user_name"),
+        field(text_field(j["user"]["screen_name"], v, "$.user.screen_name"), "screen_name"),
         field(j["user"]["followers_count"], "followers"),
         field(j["geo"]["coordinates"], "coordinates"),
         (obj & (j["delete"].isNotNull() | j["limit"].isNotNull())).alias("is_notice"),

@@ -101,3 +101,11 @@ def test_flatten_nested_tweets_read_with_schema(spark, out_dir):
     flat = flatten_tweets(read_tweet_json(spark, path, RAW_TWEET)).collect()
     assert flat[0].id == 757015984304293888 and flat[0].user == "Some O'Name " and flat[0].followers == 3
     assert all(v is None for v in flat[1])
+
+
+def test_text_fields_of_another_type_are_null(spark):
+    values = ['{"id": 1, "text": 5, "user": {"name": true, "screen_name": "5"}, "created_at": 7}',
+              '{"id": 2, "text": "5", "user": {"name": "true", "screen_name": 12.5}}']
+    got = read_tweet_fields(lines_df(spark, values)).orderBy("id").collect()
+    assert [(r.text, r.user_name, r.screen_name, r.created_text) for r in got] == [
+        (None, None, "5", None), ("5", "true", None, None)]
