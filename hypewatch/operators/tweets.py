@@ -28,46 +28,48 @@ def read_tweet_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     ``coordinates`` and ``is_notice``. Fields of a line that is not one JSON
     object are all NULL.
 
-    Each line is parsed exactly once. The fields leave the parse through a
-    one-row generator (``inline`` of a one-element array): Catalyst can push
-    filters through projections, where it would copy the whole JSON parse
-    into the filter once per field it tests, but it cannot push a filter on
-    generated columns below the generator.
+    Each line is parsed exactly once. The parse leaves through a one-row
+    generator (``inline`` of a one-element array): Catalyst can push filters
+    through projections, where it would copy the whole JSON parse into the
+    filter once per field it tests, but it cannot push a filter on generated
+    columns below the generator.
     """
     v = F.col(value)
     keep = list(lines.columns)
     parsed = lines.select(*keep, parse_tweet(v).alias("_j"))
-    j = F.col("_j")
-    # Shared pieces are attributes of a projection of their own, so the
-    # generator reads them instead of recomputing them per field.
+    # The object check reads the parse twice, so it gets a projection of its
+    # own instead of being inlined next to the parse.
     checked = parsed.select(
         *keep, "_j",
-        F.coalesce(is_json_object(v, j), F.lit(False)).alias("_obj"),
+        F.coalesce(is_json_object(v, F.col("_j")), F.lit(False)).alias("_obj"),
         is_blank(v).alias("_blank"))
-    checked = checked.select(*keep, "_j", "_obj", "_blank",
-                             F.when(F.col("_obj"), text_field(j["created_at"], v, "$.created_at"))
-                             .alias("_created"))
-    obj = F.col("_obj")
-
-    def field(c: Column, name: str) -> Column:
-        return F.when(obj, c).alias(name)
-
-    fields = F.struct(
-        F.col("_blank").alias("is_blank"),
+    # One-row generator: a barrier that filters on the fields cannot cross.
+    barrier = checked.select(*keep, F.inline(F.array(F.struct(
+        F.col("_j").alias("_pj"), F.col("_obj").alias("_po"), F.col("_blank").alias("_pb")))))
+    j, obj = F.col("_pj"), F.col("_po")
+
+    def field(c: Column) -> Column:
+        return F.when(obj, c)
+
+    # Fields are derived above the generator, so a job computes only the
+    # fields it uses.
+    created_text = field(text_field(j["created_at"], v, "$.created_at"))
+    return barrier.select(
+        *keep,
+        F.col("_pb").alias("is_blank"),
         obj.alias("is_object"),
-        field(j["id"], "id"),
-        field(text_field(j["text"], v, "$.text"), "text"),
-        F.col("_created").alias("created_text"),
-        field(j["retweet_count"], "retweet_count"),
-        field(j["user"]["id"], "user_id"),
-        field(text_field(j["user"]["name"], v, "$.user.name"), "user_name"),
-        field(text_field(j["user"]["screen_name"], v, "$.user.screen_name"), "screen_name"),
-        field(j["user"]["followers_count"], "followers"),
-        field(j["geo"]["coordinates"], "coordinates"),
+        field(j["id"]).alias("id"),
+        field(text_field(j["text"], v, "$.text")).alias("text"),
+        created_text.alias("created_text"),
+        field(j["retweet_count"]).alias("retweet_count"),
+        field(j["user"]["id"]).alias("user_id"),
+        field(text_field(j["user"]["name"], v, "$.user.name")).alias("user_name"),
+        field(text_field(j["user"]["screen_name"], v, "$.user.screen_name")).alias("screen_name"),
+        field(j["user"]["followers_count"]).alias("followers"),
+        field(j["geo"]["coordinates"]).alias("coordinates"),
         (obj & (j["delete"].isNotNull() | j["limit"].isNotNull())).alias("is_notice"),
-        created_instant(F.col("_created")).alias("created_at"),
+        created_instant(created_text).alias("created_at"),
     )
-    return checked.select(*keep, F.inline(F.array(fields)))
 
 
 def with_reason(fields: DataFrame) -> DataFrame:
