@@ -9,8 +9,6 @@ probability of being toxic. Their squares, to which only doubtful or toxic words
 sum up to the score of the document, through a logistic curve fitted to its label.
 """
 
-import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +19,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hypewatch.llm.hashing import mix
+
 WORD = regex.compile(r"\p{L}+")
 BEGINNINGS = (5, 6, 7)
+#: Words of a chain in training.
+CHAIN = 250
 
 
 def cues_of(word: str) -> list[str]:
@@ -69,55 +71,67 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * np.log1p(mass))))
 
 
-def _cues(texts: list[list[str]], toxic: np.ndarray, least: float) -> list[str]:
-    """Features in toxic documents much above their share, by the log-likelihood ratio of the two counts."""
-    seen = Counter(), Counter()
+def _cues(texts: list[np.ndarray], toxic: np.ndarray, cues: np.ndarray, least: float) -> np.ndarray:
+    """Features in toxic documents much above their share, by the log-likelihood ratio of the two counts.
+
+    ``cues`` has the feature numbers of each distinct word, -1 where it has fewer.
+    """
+    seen = np.zeros((2, cues.max() + 2))
     for words, label in zip(texts, toxic, strict=True):
-        seen[label].update({c for w in set(words) for c in cues_of(w)})
+        seen[label, np.unique(cues[np.unique(words)])] += 1
+    good, bad = seen[:, :-1]
     n = np.bincount(toxic, minlength=2).astype(float)
-    entropy = lambda k, m: (k * math.log(k / m) if k else 0.0) + ((m - k) * math.log((m - k) / m) if m > k else 0.0)
-    out = []
-    for cue, bad in seen[1].items():
-        good = seen[0][cue]
-        if bad >= 5 and bad * n[0] > 10 * good * n[1] and 2 * (
-                entropy(bad, n[1]) + entropy(good, n[0]) - entropy(bad + good, n.sum())) > least:
-            out.append(cue)
-    return sorted(out)
-
-
-def fit(texts: list[list[str]], toxic: np.ndarray, least: float = 25.0, steps: int = 60, l2: float = 0.01) -> ToxicityModel | None:
-    """Find cues, label the words by them, and fit the field and the curve."""
-    if len(set(toxic.tolist())) < 2:
+    part = lambda k, m: k * np.log(np.maximum(k, 1e-9) / m)
+    entropy = lambda k, m: part(k, m) + part(m - k, m)
+    ratio = 2 * (entropy(bad, n[1]) + entropy(good, n[0]) - entropy(good + bad, n.sum()))
+    return np.flatnonzero((bad >= 5) & (bad * n[0] > 10 * good * n[1]) & (ratio > least))
+
+
+def fit(texts: list[np.ndarray], vocabulary: list[str], toxic: np.ndarray, least: float = 25.0, steps: int = 60,
+        l2: float = 0.01) -> ToxicityModel | None:
+    """Find cues, label the words by them, and fit the field and the curve.
+
+    A text is an array of positions in ``vocabulary``.
+    """
+    if len(set(toxic.tolist())) < 2 or not vocabulary:
         return None
-    cues = _cues(texts, toxic, least)
-    number = {c: i for i, c in enumerate(cues)}
-    words = [w for text in texts for w in text]
-    length = np.array([len(t) for t in texts])
-    found: dict[str, list[int]] = {w: [number[c] for c in cues_of(w) if c in number] for w in set(words)}
-    at = np.array([i for i, w in enumerate(words) if found[w]], dtype=np.int64)
-    feature = [found[words[i]] for i in at]
-    row, column = np.repeat(np.arange(len(at)), [len(f) for f in feature]), np.array([c for f in feature for c in f], dtype=np.int64)
+    names: dict[str, int] = {}
+    held = np.full((len(vocabulary), len(BEGINNINGS) + 1), -1, dtype=np.int32)
+    for i, word in enumerate(vocabulary):
+        for j, cue in enumerate(cues_of(word)):
+            held[i, j] = names.setdefault(cue, len(names))
+    chosen = _cues(texts, toxic, held, least)
+    names = list(names)
+    cues = [names[i] for i in chosen]
+    number = np.full(len(names) + 1, -1, dtype=np.int32)
+    number[chosen] = np.arange(len(chosen))
+    held = number[held]
+    words, length = np.concatenate(texts), np.array([len(t) for t in texts])
+    # Long texts are learned from as several chains; all their words count.
+    chain = np.array([min(CHAIN, n - low) for n in length.tolist() for low in range(0, n, CHAIN)])
+    at = np.flatnonzero((held >= 0).any(1)[words])
+    row, column = np.nonzero(held[words[at]] >= 0)
+    column = held[words[at]][row, column]
     label = np.zeros(len(words))
     label[at] = np.repeat(toxic, length)[at]
     chained = np.ones(len(words), dtype=bool)
-    chained[(np.cumsum(length) - length)[length > 0]] = False
+    chained[np.cumsum(chain) - chain] = False
     pairs = np.flatnonzero(chained)
 
     # Gradient of the log-likelihood: observed less expected features. The scores of state
     # changes are the observed log-odds, smoothed; only the emissions need steps.
-    change = np.ones((2, 2))
-    np.add.at(change, (label[pairs - 1].astype(int), label[pairs].astype(int)), 1)
+    change = 1.0 + np.bincount((2 * label[pairs - 1] + label[pairs]).astype(int), minlength=4).reshape(2, 2)
     change = np.log(change / change.sum(1, keepdims=True))
     weight, bias, size = np.zeros(len(cues)), -4.0, np.maximum(1, np.bincount(column, minlength=len(cues)))
     for _ in range(steps):
         emission = np.full(len(words), bias)
-        np.add.at(emission, at[row], weight[column])
-        gap = label - marginals(emission, length, change)
+        emission[at] += np.bincount(row, weight[column], minlength=len(at))
+        gap = label - marginals(emission, chain, change)
         weight += 2 * (np.bincount(column, gap[at][row], minlength=len(cues)) / size - l2 * weight)
         bias += 2 * gap.mean()
     emission = np.full(len(words), bias)
-    np.add.at(emission, at[row], weight[column])
-    chance = marginals(emission, length, change)
+    emission[at] += np.bincount(row, weight[column], minlength=len(at))
+    chance = marginals(emission, chain, change)
     mass = np.log1p(np.bincount(np.repeat(np.arange(len(texts)), length), chance ** 2, minlength=len(texts)))
     a, b = 0.0, 0.0
     for _ in range(50):  # Newton steps of a logistic regression with one input and a light ridge
@@ -129,31 +143,28 @@ def fit(texts: list[list[str]], toxic: np.ndarray, least: float = 25.0, steps: i
     return ToxicityModel({c: float(w) for c, w in zip(cues, weight, strict=True)}, float(bias), change, (float(a), float(b)))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000, seed: int = 1) -> ToxicityModel | None:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, seed: int = 1) -> ToxicityModel | None:
     """Fit a model to ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1); None without both classes.
 
     ``max_rows`` labelled ids at most are chosen by a hash; of these, texts with the same
-    rarest run of three words count once, so that copies of one document make no cues.
+    smallest hash of three words in a row count once, so that copies of one document make no cues.
     """
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values("doc_id")
-    texts, toxic, seen = [], [], set()
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+              .where("text is not null").toPandas().sort_values(["text", "toxic"]))
+    texts, toxic, seen, number = [], [], set(), {}
     for text, label in zip(sample["text"], sample["toxic"], strict=True):
-        words = WORD.findall((text or "").lower())
-        mark = min((hash_run(words[i:i + 3]) for i in range(max(1, len(words) - 2))), default=0)
+        words = np.array([number.setdefault(w, len(number)) for w in WORD.findall(text.lower())], dtype=np.int32)
+        run = np.zeros(max(0, len(words) - 2), dtype=np.uint64)
+        for i in range(3):
+            run = mix(run + words[i:i + len(run)].astype(np.uint64))
+        mark = int(run.min(initial=~np.uint64(0)))
         if mark not in seen:
             seen.add(mark)
             texts.append(words)
             toxic.append(label)
-    return fit(texts, np.array(toxic, dtype=np.int64)) if texts else None
-
-
-def hash_run(words: list[str]) -> int:
-    """A hash of a run of words that is the same in every process."""
-    import xxhash
-
-    return xxhash.xxh64_intdigest(" ".join(words))
+    return fit(texts, list(number), np.array(toxic, dtype=np.int64)) if texts else None
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
