@@ -5,6 +5,8 @@ modulo 2^64 gives the hash of any window as a difference of two sums, divided by
 ``B**start`` (B is odd, so it has an inverse), hence equal for equal windows.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -48,6 +50,18 @@ class Windows:
         return mix((sums[end] - sums[start]) * self.down[start])
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches of about ``size`` bytes of text, so that memory does not depend on their number."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        low = 0
+        while low < len(batch):
+            done = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, done + size, side="right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column in one array, and where each text starts and ends; NULL is empty."""
     column = pc.fill_null(texts, "").cast(pa.large_string())

@@ -21,11 +21,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypewatch.llm.components import connected_components
-from hypewatch.llm.hashing import U64, Windows, flat, mix
+from hypewatch.llm.hashing import U64, Windows, flat, mix, portions
 from hypewatch.session import materialize
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -89,7 +90,7 @@ def _prefix(n: int, percent: int) -> int:
 def _summaries(batches: Iterator[pa.RecordBatch], size: int, share: float) -> Iterator[pa.RecordBatch]:
     """A row (doc_id, version, digest, n) for each text, and (token, docs) for shingles common in the batch."""
     windows = Windows(SEGMENT)
-    for batch in batches:
+    for batch in portions(batches, 2):
         digests, counts, sets = [], [], {}
         for shingles in shingle_sets(windows, batch.column(2), size):
             digests.append(_digest(shingles))
@@ -112,7 +113,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, common
     """The prefix of each set in the first order: token, digest, n, common."""
     windows = Windows(SEGMENT)
     known, docs = common
-    for batch in batches:
+    for batch in portions(batches, 0):
         out, digests, counts, flags, seen = [], [], [], [], set()
         for shingles in shingle_sets(windows, batch.column(0), size):
             digest = _digest(shingles)
@@ -184,10 +185,13 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
     """Links within each cell; the rows (cell, digest, text) of a cell follow each other."""
     windows = Windows(SEGMENT)
 
+    unpack = zstandard.ZstdDecompressor().decompress
+
     def rows():
-        for batch in batches:
+        for batch in portions(batches, 4, 1 << 20):
+            texts = pa.array([unpack(text) for text in batch.column(4).to_pylist()], pa.binary()).cast(pa.string())
             yield from zip(zip(*[batch.column(i).to_pylist() for i in range(3)], strict=True), batch.column(3).to_pylist(),
-                           shingle_sets(windows, batch.column(4), size), strict=True)
+                           shingle_sets(windows, texts, size), strict=True)
 
     for _, cell in groupby(rows(), key=lambda row: row[0]):
         sets = {digest: shingles for _, digest, shingles in cell}
@@ -197,6 +201,14 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed more tightly than a shuffle does it: they are sent to a task once for each of their cells."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in portions(batches, 2):
+        texts = [pack(text.as_buffer() if text.is_valid else b"") for text in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary())], ["doc_id", "version", "packed"])
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, share: float = 0.001,
                           max_common: int = 200_000, block: int = 128) -> DataFrame:
     """Columns doc_id, version, n_shingles and component_id for every row of ``docs``.
@@ -236,8 +248,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sha
                .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "digest"))
     one = known.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "version")).alias("one")).select("digest", "one.*")
     wanted = members.join(one, "digest")
-    together = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["version"] == wanted["version"]))
-                .select("hub", "i", "j", "digest", "text").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j"))
+    packed = texts.mapInArrow(_packed, f"doc_id {kind}, version int, packed binary")
+    together = (packed.join(wanted, packed["doc_id"].eqNullSafe(wanted["doc_id"]) & (packed["version"] == wanted["version"]))
+                .select("hub", "i", "j", "digest", "packed").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j"))
     links = together.mapInArrow(lambda b: _compare(b, size, percent), "a bigint, b bigint")
     groups = connected_components(links)
 
@@ -262,6 +275,6 @@ def _cells(prefixes: DataFrame, percent: int) -> DataFrame:
     rare = (prefixes.where("not common").withColumn("opens", F.when(opens, F.col("digest")))
             .withColumn("hub", F.last("opens", ignorenulls=True).over(by_size)).select("hub", "digest"))
     step = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent) * 1.001)).cast("int")
-    often = (prefixes.where("common").select("token", "digest", F.explode(F.array(step, step + 1)).alias("step")))
+    often = (materialize(prefixes.where("common")).select("token", "digest", F.explode(F.array(step, step + 1)).alias("step")))
     hubs = often.groupBy("token", "step").agg(F.min("digest").alias("hub"))
     return rare.union(often.join(hubs, ["token", "step"]).select("hub", "digest")).where("hub != digest")

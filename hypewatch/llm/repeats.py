@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypewatch.llm.hashing import U64, Windows, flat, mix
+from hypewatch.llm.hashing import U64, Windows, flat, mix, portions
 from hypewatch.session import materialize
 
 GRAM, STEP = 32, 100
@@ -49,7 +49,7 @@ def _anchors(windows: Windows, sums: np.ndarray, starts: int, length: int) -> np
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     windows = Windows(BLOCK + length)
-    for batch in batches:
+    for batch in portions(batches, 2):
         data, bounds = flat(batch.column(2))
         for low in range(0, len(data) - length + 1, BLOCK):
             block = data[low:low + BLOCK + length - 1]
@@ -79,7 +79,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The hash of every string of the open pieces: doc_id, version, text, pieces (start, n, sure)."""
     windows = Windows(BLOCK + length)
-    for batch in batches:
+    for batch in portions(batches, 2):
         data, bounds = flat(batch.column(2))
         pieces = batch.column(3)
         ends, parts = pieces.offsets.to_numpy(), pieces.values
@@ -106,7 +106,7 @@ def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """From row, text and found (lists of start, n) to row, kept, n_removed and spans."""
-    for batch in batches:
+    for batch in portions(batches, 1):
         data, bounds = flat(batch.column(1))
         found = batch.column(2)
         ends, parts = found.offsets.to_numpy(), found.values

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypewatch.llm.hashing import flat
+from hypewatch.llm.hashing import flat, portions
 
 #: How byte-level BPE vocabularies of this kind cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,7 +46,7 @@ def encoder(ranks: bytes):
 
 def _sections(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
     encoding, sizes = encoder(vocabulary.value)
-    for batch in batches:
+    for batch in portions(batches, 1):
         data, bounds = flat(batch.column(1))
         texts = pc.fill_null(batch.column(1), "")
         owner, number, start, end, tokens = [], [], [], [], []
@@ -114,7 +114,7 @@ def with_token_count(docs: DataFrame, vocabulary, name: str = "n_tokens") -> Dat
     shape = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), f"`{name}` bigint"])
 
     def count(batches):
-        for batch in batches:
+        for batch in portions(batches, len(kept), 8 << 20):
             found = next(_counts(iter([batch.column(len(kept))]), vocabulary))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], found], [*batch.schema.names[:len(kept)], name])
 

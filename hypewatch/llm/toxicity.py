@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypewatch.llm.hashing import mix
+from hypewatch.llm.hashing import mix, portions
 
 WORD = regex.compile(r"\p{L}+")
 BEGINNINGS = (5, 6, 7)
@@ -181,7 +181,7 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value, {}
-        for batch in batches:
+        for batch in portions(batches, len(kept), 8 << 20):
             texts = pc.fill_null(batch.column(len(kept)), "")
             total, spans = np.zeros(len(batch)), [[] for _ in range(len(batch))]
             if model:
