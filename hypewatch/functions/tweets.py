@@ -1,18 +1,29 @@
 """Reading one raw tweet line: a single JSON parse and the checks on it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hypewatch.schemas import CORRUPT_COLUMN, RAW_TWEET
 
 # Options of the JSON parse. A record with a field of an unexpected type keeps
 # its other fields (partial results) and is also copied to the corrupt column.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+
 
+def parse_tweet(value: Column, keys: Collection[str] | None = None) -> Column:
+    """Struct of the raw tweet fields of a line (see ``schemas.RAW_TWEET``).
 
-def parse_tweet(value: Column) -> Column:
-    """Struct of the raw tweet fields of a line (see ``schemas.RAW_TWEET``)."""
-    return F.from_json(value, RAW_TWEET, JSON_OPTIONS)
+    With ``keys``, only these top-level keys are parsed; the others are NULL.
+    """
+    if keys is None:
+        return F.from_json(value, RAW_TWEET, JSON_OPTIONS)
+    wanted = {*keys, CORRUPT_COLUMN}
+    parsed = F.from_json(value, T.StructType([f for f in RAW_TWEET if f.name in wanted]), JSON_OPTIONS)
+    fields = [(parsed[f.name] if f.name in wanted else F.lit(None).cast(f.dataType)).alias(f.name) for f in RAW_TWEET]
+    return F.when(parsed.isNotNull(), F.struct(*fields))
 
 
 def is_blank(value: Column) -> Column:
@@ -23,17 +34,36 @@ def is_blank(value: Column) -> Column:
 def is_json_object(value: Column, parsed: Column) -> Column:
     """The line is one complete JSON object.
 
-    The parser stops after the first complete value, so text after the closing
-    brace is checked separately. A record that parsed with a type mismatch is
-    still an object when its keys can be listed.
+    The parser stops after the first complete value. In brackets, a line with more
+    than one value, or with text after it, is no array of one element. A record that
+    parsed with a type mismatch is still an object when its keys can be listed; the
+    strict Variant parse keeps single quotes out there too.
     """
     return (
         parsed.isNotNull()
-        & value.rlike(r"\}\s*$")
-        & (parsed[CORRUPT_COLUMN].isNull() | F.json_object_keys(value).isNotNull())
+        & value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$")
+        & (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1)
+        & (parsed[CORRUPT_COLUMN].isNull()
+           | (F.json_object_keys(value).isNotNull() & F.try_parse_json(value).isNotNull()))
     )
 
 
+def has_key(value: Column, *keys: str) -> Column:
+    """The object has one of these top-level keys, whatever its value.
+
+    The keys are listed only for lines in which such a name occurs at all.
+    """
+    named = value.rlike('"(' + "|".join(keys) + ')"')
+    return F.coalesce(F.when(named, F.arrays_overlap(F.json_object_keys(value), F.array(*map(F.lit, keys)))), F.lit(False))
+
+
+def number_at(value: Column, path: str, position: int) -> Column:
+    """The number at ``position`` (from 0) of the array at ``path``, read on its own; NULL for anything else."""
+    number = r"(-?[0-9][0-9.eE+-]*)"
+    found = F.regexp_extract(F.get_json_object(value, path), r"^\[\s*" + r"[^,]*,\s*" * position + number + r"\s*[,\]]", 1)
+    return found.try_cast("double")
+
+
 # A text field read from a JSON number or boolean comes out as that token's
 # text. Only values of this shape can be such a token.
 _SCALAR_TOKEN = r"^(-?[0-9][0-9.eE+-]*|true|false)$"
@@ -44,10 +74,10 @@ def text_field(extracted: Column, value: Column, path: str) -> Column:
     """``extracted`` when the JSON value at ``path`` really is a string, else NULL.
 
     The type check parses the line again as a Variant, but only for the rare
-    values that look like a number or boolean, so ordinary text costs one
-    regular-expression test.
+    values that look like a number, a boolean, an object or an array, so ordinary
+    text costs one regular-expression test.
     """
     kind = F.schema_of_variant(F.variant_get(F.try_parse_json(value), path, "variant"))
     first = F.substring(extracted, 1, 1)
-    maybe_token = first.isin(*_TOKEN_STARTS) & extracted.rlike(_SCALAR_TOKEN)
+    maybe_token = (first.isin(*_TOKEN_STARTS) & extracted.rlike(_SCALAR_TOKEN)) | first.isin("{", "[")
     return F.when(maybe_token, F.when(kind == "STRING", extracted)).otherwise(extracted)

@@ -42,7 +42,7 @@ def raw_tweets_per_day(lines: DataFrame, tz: str = "UTC", relabel_hours: int = 0
     relabelling ``+0000`` as US Eastern daylight time on a UTC machine.
     Lines without a readable creation time share the NULL-day bucket.
     """
-    fields = read_tweet_fields(lines)
+    fields = read_tweet_fields(lines, keys=["created_at"])
     instant = F.col("created_at")
     if relabel_hours:
         day = shifted_utc_day(instant, relabel_hours)

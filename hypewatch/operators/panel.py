@@ -130,22 +130,32 @@ def long_measures(panel: DataFrame, measures=MEASURES) -> DataFrame:
     return wide.unpivot([], list(measures), "measure", "value")
 
 
+#: Steps of the quantile grid behind approximate quartiles.
+GRID = 400
+
+
 def summarize(panel: DataFrame, measures=MEASURES, accuracy: int | None = None) -> DataFrame:
     """Per measure: min, interpolated quartiles, mean, max and missing count.
 
     Exact quartiles use ``percentile`` (position ``1 + (n - 1)p`` with linear
-    interpolation). With ``accuracy`` set, ``percentile_approx`` is used
-    instead, whose rank error is at most ``n / accuracy``.
+    interpolation). With ``accuracy`` set, each quartile is the value at the nearest
+    rank instead, taken from a grid of ``GRID`` approximate quantiles: exact up to
+    GRID / 2 values, else at most n / accuracy + n / GRID + 1 ranks away.
     """
     long = long_measures(panel, measures)
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     if accuracy is None:
         q = F.percentile(F.col("value"), probs)
     else:
-        q = F.percentile_approx(F.col("value"), probs, accuracy)
+        q = F.percentile_approx(F.col("value"), F.array(*[F.lit(i / GRID) for i in range(GRID + 1)]), accuracy)
     stats = (long.groupBy("measure")
              .agg(F.min("value").alias("min"), q.alias("_q"), F.max("value").alias("max"),
-                  F.avg("value").alias("mean"), F.count_if(F.col("value").isNull()).alias("n_missing")))
+                  F.avg("value").alias("mean"), F.count_if(F.col("value").isNull()).alias("n_missing"),
+                  F.nullif(F.count("value"), F.lit(0)).alias("n")))
+    if accuracy is not None:
+        # The value of rank r is the quantile of every share in ((r - 1) / n, r / n]; take the middle.
+        at = lambda p: F.round((F.round(1 + (F.col("n") - 1) * p) - 0.5) / F.col("n") * GRID).cast("int")
+        stats = stats.withColumn("_q", F.when(F.col("n") > 0, F.array(*[F.get("_q", at(p)) for p in (0.25, 0.5, 0.75)])))
     return stats.select("measure", F.col("min").cast("double").alias("min"),
                         F.col("_q")[0].cast("double").alias("q1"),
                         F.col("_q")[1].cast("double").alias("median"),

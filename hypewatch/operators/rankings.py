@@ -9,6 +9,8 @@ point (Spark compares strings by their UTF-8 bytes, which is code point order).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hypewatch.session import materialize
+
 
 def rank_top(counts: DataFrame, key: str, k: int, n: str = "n") -> DataFrame:
     """``rank, key, n`` for the k largest ``n`` (ties by ``key`` ascending)."""
@@ -72,14 +74,24 @@ def page_by_id(tag_lines: DataFrame, max_id=None, n: int = 1000) -> DataFrame:
                        (F.min("id").over(whole) - 1).alias("next_max_id"))
 
 
+#: Id ranges that are numbered side by side when paging.
+RANGES = 200
+
+
 def page_through(tag_lines: DataFrame, n: int = 1000, limit: int = 1_000_000) -> DataFrame:
     """Every page of the id-cursor search at once: ``page, id`` up to ``limit`` ids.
 
     Walking the cursor page by page visits the distinct ids in descending
-    order, n at a time, so the pages follow from one ranking of the ids. The
-    ranking is cut to ``limit`` ids by a global top-k before the single
-    numbering step, which therefore never sees more than ``limit`` rows.
+    order, n at a time, so the pages follow from the place of each id. Ids are
+    numbered within ranges, cut at quantiles, and the sizes of the ranges above
+    are added: no task sees more than one range.
     """
-    ids = tag_lines.select("id").distinct().orderBy(F.col("id").desc()).limit(limit)
-    rank = F.row_number().over(Window.orderBy(F.col("id").desc()))
-    return ids.select(F.ceil(rank / F.lit(n)).cast("int").alias("page"), "id")
+    ids = materialize(tag_lines.select("id").distinct())
+    bounds = ids.agg(F.percentile_approx("id", [i / RANGES for i in range(1, RANGES)], 100 * RANGES)).first()[0] or []
+    ids = ids.withColumn("_range", F.size(F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<bigint>"),
+                                                   lambda bound: bound > F.col("id"))))
+    above = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ids.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(above), F.lit(0)).alias("_before"))
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(F.col("id").desc()))
+    return (ids.join(before, "_range").select(rank.alias("_rank"), "id").where(F.col("_rank") <= limit)
+            .select(F.ceil(F.col("_rank") / F.lit(n)).cast("int").alias("page"), "id"))

@@ -1,56 +1,12 @@
 """Bounded-error summaries for data too large for exact per-key state.
 
-* Heavy hitters: Misra-Gries summaries built per partition and merged
-  (Agarwal et al., "Mergeable Summaries", 2012). Each partition sends at
-  most ``k`` counters through the shuffle, whatever its number of keys, and
-  every estimate is below the true count by at most ``N / (k + 1)``.
-* Distinct counts: HyperLogLog++ through ``approx_count_distinct``.
+Both are built-in aggregates whose partial results merge before the shuffle.
 """
 
-import sys
+import math
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from hypewatch.session import materialize
-
-# The per-partition summary runs in Python workers; ship this module's
-# functions by value so workers need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY = T.StructType([T.StructField("key", T.StringType()), T.StructField("c", T.LongType()),
-                         T.StructField("total", T.LongType())])
-
-
-def _reduce_counters(counts, k):
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _partition_summary(k):
-    import pandas as pd
-
-    def run(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch["key"].dropna()
-            total += len(keys)
-            counts = counts.add(keys.value_counts(), fill_value=0).astype("int64")
-            counts = _reduce_counters(counts, k)
-        rows = pd.DataFrame({"key": counts.index.astype(object), "c": counts.values.astype("int64"),
-                             "total": 0})
-        # One extra row per partition carries its number of counted keys.
-        rows = pd.concat([rows, pd.DataFrame({"key": [None], "c": [0], "total": [total]})])
-        yield rows.astype({"c": "int64", "total": "int64"})
-
-    return run
 
 
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float = 0.005,
@@ -58,24 +14,18 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     """Keys with frequency at least ``support`` of all non-NULL keys.
 
     Returns every key whose true count is at least ``support * N`` and none
-    below ``(support - error) * N``; ``n_est`` underestimates the true count
-    by at most ``error / 2 * N``. Counters per partition:
-    ``k = ceil(2 / error)``.
+    below ``(support - error) * N``; ``n_est`` differs from the true count by
+    less than ``error / 2 * N``. The frequent-items sketch tracks 16 / ``error``
+    keys, whatever their number, and errs by at most 3.5 / tracked * N.
     """
-    k = int(-(-2 // error)) if error > 0 else 1000
-    name = name or key
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(_partition_summary(k), _SUMMARY)
-    # At most k counters per partition: small, and read three times below.
-    merged = materialize(summaries.groupBy("key").agg(F.sum("c").alias("c"), F.sum("total").alias("total")))
-    total = merged.select(F.sum("total")).scalar()
-    counters = merged.filter(F.col("key").isNotNull())
-    cut = (counters.orderBy(F.col("c").desc()).limit(k + 1)
-           .agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0)).alias("cut"))
-           .select("cut").scalar())
-    est = F.col("c") - cut
-    threshold = (F.lit(support) - F.lit(error) / 2) * total
-    return (counters.select(F.col("key").alias(name), est.cast("bigint").alias("n_est"))
-            .filter((F.col("n_est") > 0) & (F.col("n_est") >= threshold)))
+    if not 0 < error < support:
+        raise ValueError("error must be above 0 and below support; count exactly with a groupBy")
+    tracked, most = math.ceil(16 / error), math.ceil(1 / (support - error)) + 1
+    found = df.agg(F.call_function("approx_top_k", F.col(key).cast("string"), F.lit(most), F.lit(max(tracked, most))).alias("top"),
+                   F.count(key).alias("total"))
+    top = found.select("total", F.inline("top"))
+    return (top.filter(F.col("item").isNotNull() & (F.col("count") >= (support - error / 2) * F.col("total")))
+            .select(F.col("item").alias(name or key), F.col("count").alias("n_est")))
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, col: str, rsd: float = 0.01,

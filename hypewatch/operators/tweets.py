@@ -6,12 +6,14 @@ with a fixed schema and exposes the fields the jobs use. Which of them are
 kept is decided by Catalyst's column pruning.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypewatch.functions.dates import created_instant
 from hypewatch.functions.text import has_hashtag
-from hypewatch.functions.tweets import is_blank, is_json_object, parse_tweet, text_field
+from hypewatch.functions.tweets import has_key, is_blank, is_json_object, number_at, parse_tweet, text_field
 
 ARCHIVE_COLUMNS = ["id", "message", "date", "user_id", "user", "followers"]
 
@@ -19,7 +21,7 @@ ARCHIVE_COLUMNS = ["id", "message", "date", "user_id", "user", "followers"]
 REASONS = ("empty", "not_json", "notice", "no_id", "bad_time")
 
 
-def read_tweet_fields(lines: DataFrame, value: str = "value") -> DataFrame:
+def read_tweet_fields(lines: DataFrame, value: str = "value", keys: Collection[str] | None = None) -> DataFrame:
     """Add the parsed fields of each raw line.
 
     Added columns: ``is_blank``, ``is_object``, ``id``, ``text``,
@@ -32,11 +34,12 @@ def read_tweet_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     generator (``inline`` of a one-element array): Catalyst can push filters
     through projections, where it would copy the whole JSON parse into the
     filter once per field it tests, but it cannot push a filter on generated
-    columns below the generator.
+    columns below the generator. ``keys`` names the top-level JSON keys that a job
+    uses; the fields of others are then NULL and are not parsed.
     """
     v = F.col(value)
     keep = list(lines.columns)
-    parsed = lines.select(*keep, parse_tweet(v).alias("_j"))
+    parsed = lines.select(*keep, parse_tweet(v, keys).alias("_j"))
     # The object check reads the parse twice, so it gets a projection of its
     # own instead of being inlined next to the parse.
     checked = parsed.select(
@@ -67,7 +70,7 @@ def read_tweet_fields(lines: DataFrame, value: str = "value") -> DataFrame:
         field(text_field(j["user"]["screen_name"], v, "$.user.screen_name")).alias("screen_name"),
         field(j["user"]["followers_count"]).alias("followers"),
         field(j["geo"]["coordinates"]).alias("coordinates"),
-        (obj & (j["delete"].isNotNull() | j["limit"].isNotNull())).alias("is_notice"),
+        (obj & has_key(v, "delete", "limit")).alias("is_notice"),
         created_instant(created_text).alias("created_at"),
     )
 
@@ -167,8 +170,9 @@ def tweet_details(fields: DataFrame) -> DataFrame:
     """Creation time, screen name, text and coordinates of each tweet line."""
     return fields.filter(F.col("is_object") & F.col("id").isNotNull()).select(
         "line_id", "id", "created_at", "screen_name", "text",
-        F.try_element_at(F.col("coordinates"), F.lit(1)).alias("latitude"),
-        F.try_element_at(F.col("coordinates"), F.lit(2)).alias("longitude"),
+        *[F.when(F.col("coordinates").isNotNull(), F.try_element_at(F.col("coordinates"), F.lit(i + 1)))
+          .otherwise(number_at(F.col("value"), "$.geo.coordinates", i)).alias(name)
+          for i, name in enumerate(("latitude", "longitude"))],
     )
 
 

@@ -80,8 +80,6 @@ RAW_TWEET = T.StructType([
     T.StructField("geo", T.StructType([
         T.StructField("coordinates", T.ArrayType(T.DoubleType())),
     ])),
-    T.StructField("delete", T.StringType()),
-    T.StructField("limit", T.StringType()),
     T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 

@@ -24,21 +24,19 @@ def read_tweet_json(spark: SparkSession, paths, schema: T.StructType = TWEET_ARC
 def read_series_csv(spark: SparkSession, path, columns) -> DataFrame:
     """Daily series from a CSV file with header whose cells may carry spaces.
 
-    ``columns`` lists ``(name, type)`` pairs in file order. Cells are read as
-    text with a given all-string schema, trimmed, and converted with
-    ``try_cast``: a blank or malformed cell becomes NULL instead of failing or
-    nulling its neighbours.
+    ``columns`` lists ``(name, type)``, or ``(name, type, header)`` where the file
+    calls the column otherwise. Columns are found by their trimmed header, in any
+    order; one that the file lacks is an error. Cells are read as text, trimmed and
+    converted with ``try_cast``: a blank or malformed cell becomes NULL instead of
+    failing or nulling its neighbours.
     """
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(columns))])
-    raw = (spark.read.schema(raw_schema)
-           .option("header", True)
-           .option("ignoreLeadingWhiteSpace", True)
-           .option("ignoreTrailingWhiteSpace", True)
-           .option("mode", "PERMISSIVE")
-           .csv(path))
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+           .option("mode", "PERMISSIVE").csv(path))
+    found = {c.strip(): c for c in raw.columns}
     return raw.select(*[
-        F.nullif(F.trim(F.col(f"_c{i}")), F.lit("")).try_cast(dtype).alias(name)
-        for i, (name, dtype) in enumerate(columns)
+        F.nullif(F.trim(F.col(f"`{found[(*header, name)[0]]}`")), F.lit("")).try_cast(dtype).alias(name)
+        for name, dtype, *header in columns
     ])
 
 

@@ -19,8 +19,8 @@ def write_pairs(counts: DataFrame, path: str, day: str = "day", n: str = "n") ->
 
 
 def write_day_values(series: DataFrame, path: str, day: str = "day", value: str = "value") -> None:
-    """``yyyy-MM-dd, value`` lines in day order, no header; NULL as an empty cell."""
-    line = F.concat_ws(", ", _day_text(F.col(day)), F.coalesce(F.col(value).cast("string"), F.lit("")))
+    """``yyyy-MM-dd, value`` lines in day order, no header; a NULL day or value as an empty cell."""
+    line = F.concat_ws(", ", F.coalesce(_day_text(F.col(day)), F.lit("")), F.coalesce(F.col(value).cast("string"), F.lit("")))
     series.orderBy(F.col(day).asc_nulls_last()).select(line.alias("value")).write.text(path)
 
 

@@ -33,17 +33,24 @@ def stream_tweets_per_day(spark: SparkSession, landing: str, output: str, checkp
     """
     # One batch per trigger: the watermark, and so which lines are late,
     # depends on the batches that came before.
-    fields = read_tweet_fields(landed_batches(spark, landing, 1)).filter(F.col("created_at").isNotNull())
+    fields = read_tweet_fields(landed_batches(spark, landing, 1), keys=["created_at"]).filter(F.col("created_at").isNotNull())
     counts = (fields.select("created_at").withWatermark("created_at", lateness)
               .groupBy(F.window("created_at", "1 day")).agg(F.count(F.lit(1)).alias("n")))
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch.select(utc_day(F.col("window.start")).alias("day"), "n"), output, epoch_id)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(emit)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-             .queryName("tweets_per_day").start())
-    run_to_end(query)
+    # With several stateful operators allowed, Spark tests late rows against the watermark of
+    # one trigger earlier. This query has a single one, so the newest watermark holds.
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        run_to_end(counts.writeStream.outputMode("update").foreachBatch(emit)
+                   .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+                   .queryName("tweets_per_day").start())
+    finally:
+        spark.conf.set(setting, before)
     return latest_per_key(spark, output, DAY_COUNTS, ["day"]).select("day", "n")
 
 

@@ -189,7 +189,7 @@ def test_approx_panel_summary_rank_error(spark, tables):
         for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             h = 1 + (n - 1) * p
             ranks = [i + 1 for i, v in enumerate(col) if v == q]
-            assert ranks and min(abs(k - h) for k in ranks) <= 0.01 * n + 1
+            assert ranks and min(abs(k - h) for k in ranks) <= max(0.01 * n, 0.5)
 
 
 def test_model_jobs_accept_a_prepared_panel(spark, tables):

@@ -109,3 +109,29 @@ def test_text_fields_of_another_type_are_null(spark):
     got = read_tweet_fields(lines_df(spark, values)).orderBy("id").collect()
     assert [(r.text, r.user_name, r.screen_name, r.created_text) for r in got] == [
         (None, None, "5", None), ("5", "true", None, None)]
+
+
+def test_lines_that_are_almost_json(spark):
+    # Lines deliberately broken for the test.
+    values = [tweet(1) + tweet(2), tweet(3) + " {x}", tweet(4) + "}", "{'id': 5}", '{"delete": null}', tweet(6, limit=None),
+              tweet(7, text={"full": "x"}), tweet(8, text="{not json}"), tweet(9, text="say \"delete\"")]
+    got = classify_lines(lines_df(spark, values)).orderBy("line_id").select("reason", "text").collect()
+    assert [r.reason for r in got] == ["not_json"] * 4 + ["notice"] * 2 + [None] * 3
+    assert [r.text for r in got[6:]] == [None, "{not json}", 'say "delete"']
+
+
+def test_coordinates_are_read_one_by_one(spark):
+    values = [tweet(1, geo={"coordinates": c}) for c in ([1.5, "a"], ["a", -2], [3], [4, 5.5], ["6", 7])]
+    got = tweet_details(read_tweet_fields(lines_df(spark, values))).orderBy("line_id").collect()
+    assert [(r.latitude, r.longitude) for r in got][:4] == [(1.5, None), (None, -2.0), (3.0, None), (4.0, 5.5)]
+
+
+def test_pages_follow_each_other(spark):
+    from hypewatch.operators.rankings import page_by_id, page_through
+
+    ids = [i * i for i in range(950)]
+    lines = spark.createDataFrame([(i, i, None, "u", "t") for i in ids], "id bigint, line_id bigint, created_at timestamp, user_name string, text string")
+    pages = page_through(lines, n=100, limit=930).collect()
+    assert sorted((r.page, -r.id) for r in pages) == [(i // 100 + 1, -x) for i, x in enumerate(sorted(ids, reverse=True)[:930])]
+    second = page_by_id(lines, max_id=min(r.id for r in pages if r.page == 1) - 1, n=100).collect()
+    assert {r.id for r in second} == {r.id for r in pages if r.page == 2}

@@ -38,15 +38,15 @@ def test_series_csv_with_spaces_and_blanks(spark, out_dir):
     path = os.path.join(out_dir, "s.csv")
     with open(path, "w") as f:
         f.write("Date, n\n2016-07-03, 5\n2016-07-02, \n2016-07-01, 7\n2016-06-30, x\n")
-    got = [tuple(r) for r in read_series_csv(spark, path, [("day", "date"), ("n", "bigint")]).collect()]
-    assert got == [(D(2016, 7, 3), 5), (D(2016, 7, 2), None), (D(2016, 7, 1), 7), (D(2016, 6, 30), None)]
+    got = [tuple(r) for r in read_series_csv(spark, path, [("n", "bigint"), ("day", "date", "Date")]).collect()]
+    assert got == [(5, D(2016, 7, 3)), (None, D(2016, 7, 2)), (7, D(2016, 7, 1)), (None, D(2016, 6, 30))]
 
 
 def test_day_values_in_order(spark, out_dir):
-    series = spark.createDataFrame([(D(2016, 1, 2), 5), (D(2016, 1, 1), None)], "day date, value int")
+    series = spark.createDataFrame([(D(2016, 1, 2), 5), (D(2016, 1, 1), None), (None, 3)], "day date, value int")
     path = os.path.join(out_dir, "dv")
     write_day_values(series, path)
-    assert texts(spark, path) == ["2016-01-01, ", "2016-01-02, 5"]
+    assert texts(spark, path) == ["2016-01-01, ", "2016-01-02, 5", ", 3"]
 
 
 def test_per_user_outputs_keep_odd_names(spark, out_dir):
