@@ -18,7 +18,7 @@ from hypewatch.operators.counting import news_per_day, press_per_day, raw_tweets
 from hypewatch.operators.panel import expand_weeks
 from hypewatch.operators.rankings import top_by_count
 from hypewatch.operators.tweets import classify_lines, consolidate_lines
-from hypewatch.plans import models, panel, study, tweets
+from hypewatch.plans import models, panel, series, study, tweets
 from hypewatch.plans.panel import parse_trend_lines
 from hypewatch.sources import writers
 from hypewatch.sources.text import read_lines, read_trend_reports, read_tweet_json
@@ -110,6 +110,16 @@ def run_daily_panel(spark, tables, output):
     writers.write_panel_csv(panel.daily_panel(spark, tables), output)
 
 
+def run_save_series(spark, tables, output):
+    """Input tables -> the daily series as CSV files with header, counted once."""
+    series.save_daily_series(spark, tables, output)
+
+
+def run_panel_from_series(spark, folder, output):
+    """Saved daily series -> the daily panel as CSV, without reading raw lines."""
+    writers.write_panel_csv(series.panel_from_series(spark, folder), output)
+
+
 def run_regression_suite(spark, tables, output):
     """Input tables -> one summary row per model, written as a Parquet table."""
     models.regression_suite(spark, tables).write.parquet(output)
@@ -146,6 +156,8 @@ JOBS = {
     "user-daily-tweet-counts": (run_user_daily_tweet_counts, ["input", "output"]),
     "trend-report-daily-values": (run_trend_report_daily_values, ["input", "output"]),
     "daily-panel": (run_daily_panel, ["input", "output"]),
+    "save-series": (run_save_series, ["input", "output"]),
+    "panel-from-series": (run_panel_from_series, ["input", "output"]),
     "regression-suite": (run_regression_suite, ["input", "output"]),
     "archive-upsert": (run_archive_upsert, ["input", "output"]),
 }

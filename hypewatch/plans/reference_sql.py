@@ -50,10 +50,7 @@ tl_p AS (
          THEN TRY_CAST(json_extract_string(value, '$.geo.coordinates[0]') AS DOUBLE) END AS latitude,
     CASE WHEN is_object AND json_type(value, '$.geo.coordinates[1]') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
          THEN TRY_CAST(json_extract_string(value, '$.geo.coordinates[1]') AS DOUBLE) END AS longitude,
-    CASE WHEN is_object THEN json_extract(value, '$.delete') IS NOT NULL
-                             AND json_type(value, '$.delete') <> 'NULL'
-                          OR json_extract(value, '$.limit') IS NOT NULL
-                             AND json_type(value, '$.limit') <> 'NULL'
+    CASE WHEN is_object THEN json_exists(value, '$.delete') OR json_exists(value, '$.limit')
          ELSE false END AS is_notice
   FROM tl_p
 ), tl_t AS (
@@ -199,6 +196,22 @@ c AS (SELECT day, COUNT(DISTINCT id) AS n_tweets, COUNT(*) AS n_lines FROM d GRO
 cal AS (SELECT CAST(unnest(generate_series(DATE '2016-06-21', DATE '2016-07-31', INTERVAL 1 DAY)) AS DATE) AS day)
 SELECT cal.day, COALESCE(n_tweets, 0) AS n_tweets, COALESCE(n_lines, 0) AS n_lines FROM cal LEFT JOIN c USING (day)"""
 
+HASHTAG_SHARE_DAILY = f"""WITH {TWEET_LINES_CTE},
+t AS (SELECT line_id FROM tagged)
+SELECT {_utc_day('created_at')} AS day, COUNT(*) AS n_lines, COUNT(t.line_id) AS n_tagged,
+       COUNT(t.line_id) / COUNT(*) AS share
+FROM usable LEFT JOIN t USING (line_id) GROUP BY 1"""
+
+RETWEETED_ACCOUNTS = f"""WITH {TWEET_LINES_CTE}
+SELECT lower(regexp_extract(text, '^RT @([A-Za-z0-9_]+):', 1)) AS account, COUNT(DISTINCT id) AS n_retweets,
+       COUNT(DISTINCT user_id) AS n_users, MIN(created_at) AS first_created, MAX(created_at) AS last_created
+FROM usable WHERE regexp_matches(text, '^RT @[A-Za-z0-9_]+:') GROUP BY 1"""
+
+TWEET_REACH_DAILY = f"""WITH {TWEET_LINES_CTE},
+a AS (SELECT {_utc_day('created_at')} AS day, user_id, COALESCE(MAX(followers), 0) AS followers
+      FROM usable WHERE user_id IS NOT NULL GROUP BY 1, 2)
+SELECT day, COUNT(*) AS n_authors, CAST(SUM(followers) AS BIGINT) AS reach FROM a GROUP BY day"""
+
 HASHTAG_TOP_AUTHORS = f"""WITH {TWEET_LINES_CTE},
 first AS (SELECT id, arg_min_null(user_name, line_id) AS user_name FROM tagged GROUP BY id),
 c AS (SELECT user_name, COUNT(*) AS n FROM first WHERE user_name IS NOT NULL GROUP BY 1)
@@ -492,6 +505,9 @@ BY_QUERY = {
     "top_retweeted": TOP_RETWEETED,
     "top_raw_authors": TOP_RAW_AUTHORS,
     "hashtag_daily_counts": HASHTAG_DAILY_COUNTS,
+    "hashtag_share_daily": HASHTAG_SHARE_DAILY,
+    "retweeted_accounts": RETWEETED_ACCOUNTS,
+    "tweet_reach_daily": TWEET_REACH_DAILY,
     "hashtag_top_authors": HASHTAG_TOP_AUTHORS,
     "user_timestamp_counts": USER_TIMESTAMP_COUNTS,
     "user_daily_tweet_counts": USER_DAILY_TWEET_COUNTS,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypewatch.functions.dates import created_instant, utc_day
+from hypewatch.functions.text import has_hashtag
 from hypewatch.operators import quality, rankings, sketches
 from hypewatch.operators.counting import fill_days
 from hypewatch.operators.tweets import (
@@ -216,3 +217,32 @@ def approx_distinct_tweets_per_day(spark: SparkSession, root: str, rsd: float =
     """Estimated distinct tweets per UTC creation day despite re-deliveries."""
     usable = usable_tweets(_lines(spark, root)).withColumn("day", utc_day(F.col("created_at")))
     return sketches.approx_distinct_per_key(usable, "day", "id", rsd)
+
+
+def hashtag_share_daily(spark: SparkSession, root: str, tag: str = study.HASHTAG) -> DataFrame:
+    """Per UTC day: usable lines, those carrying ``#tag``, and their share."""
+    tagged = F.coalesce(has_hashtag(F.col("text"), tag), F.lit(False))
+    return (usable_tweets(_lines(spark, root)).groupBy(utc_day(F.col("created_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(tagged).alias("n_tagged"))
+            .withColumn("share", F.col("n_tagged") / F.col("n_lines")))
+
+
+def retweeted_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """How often, by how many users and when each account was retweeted.
+
+    Freshly streamed tweets carry no retweet counts, so the retweets themselves
+    (text starting with ``RT @name:``) are counted, each id once.
+    """
+    account = F.lower(F.regexp_extract("text", r"^RT @([A-Za-z0-9_]+):", 1))
+    return (usable_tweets(_lines(spark, root)).withColumn("account", account).filter(F.col("account") != "")
+            .groupBy("account")
+            .agg(F.count_distinct("id").alias("n_retweets"), F.count_distinct("user_id").alias("n_users"),
+                 F.min("created_at").alias("first_created"), F.max("created_at").alias("last_created")))
+
+
+def tweet_reach_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: authors, and the sum of their followers (each author's largest count that day)."""
+    authors = (usable_tweets(_lines(spark, root)).filter(F.col("user_id").isNotNull())
+               .groupBy(utc_day(F.col("created_at")).alias("day"), "user_id")
+               .agg(F.coalesce(F.max("followers"), F.lit(0)).alias("followers")))
+    return authors.groupBy("day").agg(F.count(F.lit(1)).alias("n_authors"), F.sum("followers").alias("reach"))
