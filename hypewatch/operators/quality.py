@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypewatch.functions.dates import hours_between
+from hypewatch.session import materialize
 
 LATE_HOURS = 72
 
@@ -14,20 +15,22 @@ def batch_report(classified: DataFrame, late_hours: int = LATE_HOURS) -> DataFra
     A usable line is re-delivered when a usable line with the same id comes
     earlier (by landed_at, then line_id). Every id has exactly one first
     delivery, so a batch's re-deliveries are its usable lines minus the
-    first deliveries it holds. Both counts are aggregates that combine on
-    the map side; no line is joined back, so a heavily re-delivered id or
-    the many lines without an id never meet in one task.
+    first deliveries it holds. The lines are parsed once and summed up by
+    (batch, id); both counts come from that stored table. The many lines
+    without a usable id combine on the map side.
     """
     is_usable = F.col("reason").isNull()
     late = is_usable & (hours_between(F.col("landed_at"), F.col("created_at")) > late_hours)
-    per_batch = (classified.groupBy("batch")
+    by_id = materialize(
+        classified.groupBy("batch", F.when(is_usable, F.col("id")).alias("id"))
+        .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n_lines"),
+             F.count_if(is_usable).alias("n_usable"), F.count_if(late).alias("n_late"),
+             F.min(F.when(is_usable, F.struct("landed_at", "line_id", "batch"))).alias("first")))
+    per_batch = (by_id.groupBy("batch")
                  .agg(F.min("landed_at").alias("landed_at"),
-                      F.count(F.lit(1)).alias("n_lines"),
-                      F.count_if(is_usable).alias("n_usable"),
-                      F.count_if(~is_usable).alias("n_quarantined"),
-                      F.count_if(late).alias("n_late")))
-    first = (classified.filter(is_usable).groupBy("id")
-             .agg(F.min(F.struct("landed_at", "line_id", "batch")).alias("first")))
+                      *[F.sum(c).alias(c) for c in ("n_lines", "n_usable", "n_late")])
+                 .withColumn("n_quarantined", F.col("n_lines") - F.col("n_usable")))
+    first = by_id.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min("first").alias("first"))
     firsts = first.groupBy(F.col("first.batch").alias("batch")).agg(F.count(F.lit(1)).alias("n_first"))
     return (per_batch.join(firsts, "batch", "left")
             .select("batch", "landed_at", "n_lines", "n_usable", "n_quarantined",

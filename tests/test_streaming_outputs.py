@@ -25,3 +25,31 @@ def test_versions_commit_and_replay(spark, out_dir):
     write_version(spark, table, 1, rows)  # replayed trigger
     assert sorted(committed_versions(spark, table)) == [0, 1]
     assert read_version(spark, table).count() == 1
+
+
+def test_lines_behind_the_newest_watermark_are_dropped(spark, out_dir):
+    # Made-up batches: the second moves the watermark past the day of the others.
+    import datetime as dt
+    import json
+    import os
+
+    from hypewatch.schemas import TWEET_LINES
+    from hypewatch.streaming.counts import stream_tweets_per_day
+
+    landing, run = os.path.join(out_dir, "landing"), [os.path.join(out_dir, x) for x in ("out", "checkpoint")]
+    os.makedirs(landing)
+
+    def land(i, day):
+        value = json.dumps({"id": i, "created_at": f"Fri Jul {day:02d} 12:00:00 +0000 2016"})
+        part = os.path.join(out_dir, f"part-{i}")
+        spark.createDataFrame([(i, i, 1, dt.datetime(2016, 7, 31), value)], TWEET_LINES).coalesce(1).write.parquet(part)
+        file = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        os.rename(os.path.join(part, file), os.path.join(landing, f"{i}.parquet"))
+        os.utime(os.path.join(landing, f"{i}.parquet"), (10**9 + i, 10**9 + i))
+
+    for i, day in enumerate([1, 30, 1]):
+        land(i, day)
+    first = {r.day.day: r.n for r in stream_tweets_per_day(spark, landing, *run).collect()}
+    land(3, 1)
+    again = {r.day.day: r.n for r in stream_tweets_per_day(spark, landing, *run).collect()}
+    assert first == again == {1: 1, 30: 1}
