@@ -129,8 +129,8 @@ def run_archive_upsert(spark, tables, table):
     """Merge all landed batches into the id-keyed archive as one new version.
 
     Bad lines are quarantined first; only usable lines take part. The
-    version is visible once committed; running again with the same batches
-    writes a version with the same rows.
+    version is visible once committed. Only batches that are not merged yet are
+    read; running again with the same batches writes nothing.
     """
     root = table.rstrip("/")
     done = versions.committed_versions(spark, root)
@@ -138,9 +138,13 @@ def run_archive_upsert(spark, tables, table):
         current = versions.read_version(spark, root)
     else:
         current = versions.start_version(study.table(spark, tables, "tweet_archive"))
-    lines = tweets.usable_flat(study.table(spark, tables, "tweet_lines"))
+    new = versions.unmerged_lines(spark, root, study.table(spark, tables, "tweet_lines"))
+    if done and new.isEmpty():
+        return max(done)
+    lines = tweets.usable_flat(new)
     nxt = (max(done) + 1) if done else 0
     versions.write_version(spark, root, nxt, versions.merge_lines(current, lines))
+    versions.record_batches(root, new)
     return nxt
 
 

@@ -72,7 +72,7 @@ def test_archive_upsert_job_is_idempotent(spark, data_dir, out_dir):
     jobs.run_archive_upsert(spark, root, table)
     first = sorted(map(tuple, read_upserted(spark, table).collect()), key=repr)
     jobs.run_archive_upsert(spark, root, table)
-    assert sorted(committed_versions(spark, table)) == [0, 1]
+    assert sorted(committed_versions(spark, table)) == [0]
     assert sorted(map(tuple, read_upserted(spark, table).collect()), key=repr) == first
     want = tweets.archive_upsert_by_id(spark, root)
     assert sorted(map(tuple, want.collect()), key=repr) == first
