@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from hypewatch.functions.dates import created_instant
 from hypewatch.functions.text import has_hashtag
-from hypewatch.functions.tweets import has_key, is_blank, is_json_object, number_at, parse_tweet, text_field
+from hypewatch.functions.tweets import JSON_OPTIONS, has_key, is_blank, is_json_object, number_at, parse_tweet, text_field
+from hypewatch.schemas import CORRUPT_COLUMN
 
+DELETE_NOTICE = f"delete struct<status: struct<id: bigint>>, {CORRUPT_COLUMN} string"
 ARCHIVE_COLUMNS = ["id", "message", "date", "user_id", "user", "followers"]
 
 # Quarantine reasons, in the order they are checked.
@@ -105,6 +107,17 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "batch", "line_no", "landed_at", "reason", "value"))
 
 
+def deleted_ids(lines: DataFrame) -> DataFrame:
+    """Column ``id``: every tweet that a delete notice among the lines names, once.
+
+    A notice is a JSON object with an integer at ``delete.status.id``.
+    """
+    value = F.col("value")
+    notices = lines.filter(value.contains('"delete"')).select("value", F.from_json(value, DELETE_NOTICE, JSON_OPTIONS).alias("_j"))
+    return (notices.filter(is_json_object(value, F.col("_j"))).select(F.col("_j.delete.status.id").alias("id"))
+            .filter(F.col("id").isNotNull()).distinct())
+
+
 def usable_tweets(lines: DataFrame) -> DataFrame:
     """Lines that pass every check, with their parsed fields."""
     return classify_lines(lines).filter(F.col("reason").isNull())

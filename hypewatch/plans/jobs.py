@@ -17,8 +17,8 @@ from hypewatch.functions.dates import archive_day
 from hypewatch.operators.counting import news_per_day, press_per_day, raw_tweets_per_day
 from hypewatch.operators.panel import expand_weeks
 from hypewatch.operators.rankings import top_by_count
-from hypewatch.operators.tweets import classify_lines, consolidate_lines
-from hypewatch.plans import models, panel, series, study, tweets
+from hypewatch.operators.tweets import classify_lines, consolidate_lines, deleted_ids
+from hypewatch.plans import models, panel, refresh, series, study, tweets
 from hypewatch.plans.panel import parse_trend_lines
 from hypewatch.sources import writers
 from hypewatch.sources.text import read_lines, read_trend_reports, read_tweet_json
@@ -134,20 +134,39 @@ def run_archive_upsert(spark, tables, table):
     """
     root = table.rstrip("/")
     done = versions.committed_versions(spark, root)
-    if done:
-        current = versions.read_version(spark, root)
-    else:
-        current = versions.start_version(study.table(spark, tables, "tweet_archive"))
     new = versions.unmerged_lines(spark, root, study.table(spark, tables, "tweet_lines"))
     if done and new.isEmpty():
         return max(done)
     lines = tweets.usable_flat(new)
     nxt = (max(done) + 1) if done else 0
-    versions.write_version(spark, root, nxt, versions.merge_lines(current, lines))
+    if done:
+        versions.write_changes(spark, root, nxt, lines)
+    else:
+        start = versions.start_version(study.table(spark, tables, "tweet_archive"))
+        versions.write_version(spark, root, nxt, versions.merge_lines(start, lines))
     versions.record_batches(root, new)
     return nxt
 
 
+def run_archive_deletions(spark, tables, table):
+    """Merge all landed batches into the id-keyed archive, then drop the tweets their authors deleted.
+
+    The cleaned archive replaces the old one in one commit. Run it again after
+    later merges, as they can bring a deleted tweet back.
+    """
+    root = table.rstrip("/")
+    run_archive_upsert(spark, tables, root)
+    current = versions.read_version(spark, root)
+    gone = deleted_ids(study.table(spark, tables, "tweet_lines"))
+    if not current.join(gone, "id", "left_semi").isEmpty():
+        versions.replace_newest(spark, root, current.join(gone, "id", "left_anti"))
+
+
+def run_refresh_study(spark, tables, output):
+    """Input tables -> every saved series, panel and model summary of the study, and a report of them."""
+    refresh.refresh_study(spark, tables, output).write.parquet(f"{output.rstrip('/')}/report")
+
+
 JOBS = {
     "news-daily-counts": (run_news_daily_counts, ["input", "output"]),
     "press-daily-counts": (run_press_daily_counts, ["input", "output"]),
@@ -164,6 +183,8 @@ JOBS = {
     "panel-from-series": (run_panel_from_series, ["input", "output"]),
     "regression-suite": (run_regression_suite, ["input", "output"]),
     "archive-upsert": (run_archive_upsert, ["input", "output"]),
+    "archive-deletions": (run_archive_deletions, ["input", "output"]),
+    "refresh-study": (run_refresh_study, ["input", "output"]),
 }
 
 

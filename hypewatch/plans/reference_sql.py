@@ -560,3 +560,55 @@ SELECT measure, MIN(day) FILTER (WHERE value IS NOT NULL) AS first_observed,
 FROM long GROUP BY measure"""
 
 BY_QUERY["panel_coverage"] = PANEL_COVERAGE
+
+ARCHIVE_WITHOUT_DELETED_TWEETS = f"""WITH {_CANDIDATES},
+gone AS (SELECT TRY_CAST(json_extract_string(value, '$.delete.status.id') AS BIGINT) AS id FROM tl
+         WHERE is_object AND json_type(value, '$.delete.status.id') IN ({_INT}))
+SELECT id, message, date, user_id, "user", followers, origin FROM latest
+WHERE id NOT IN (SELECT id FROM gone WHERE id IS NOT NULL)"""
+
+BY_QUERY["archive_without_deleted_tweets"] = ARCHIVE_WITHOUT_DELETED_TWEETS
+
+_ATTENTION = ("n_tweets", "n_news", "n_press", "n_tweets_top_user")
+ATTENTION_LEAD_LAG = f"""WITH {DAILY_PANEL_CTE},
+d AS (SELECT day, {', '.join(f"AVG({m}) AS {m}" for m in (*_ATTENTION, 'price', 'n_transactions'))} FROM panel GROUP BY day),
+p AS (SELECT a.day, {', '.join(f"a.{m} - b.{m} AS {m}" for m in _ATTENTION)},
+             {', '.join(f"CASE WHEN a.{m} > 0 AND b.{m} > 0 THEN ln(a.{m} / b.{m}) END AS {m}" for m in ('price', 'n_transactions'))}
+      FROM d a JOIN d b ON b.day = a.day - 1),
+x AS ({' UNION ALL '.join(f"SELECT '{m}' AS attention, day, {m} AS x FROM p WHERE {m} IS NOT NULL" for m in _ATTENTION)}),
+y AS ({' UNION ALL '.join(f"SELECT '{m}' AS market, day, {m} AS y FROM p WHERE {m} IS NOT NULL" for m in ('price', 'n_transactions'))}),
+k AS (SELECT attention, market, CAST(lag AS INTEGER) AS lag
+      FROM (VALUES {', '.join(f"('{m}')" for m in _ATTENTION)}) a(attention), (VALUES ('price'), ('n_transactions')) m(market),
+           generate_series(-14, 14) g(lag))
+SELECT k.attention, k.market, k.lag, COUNT(y.y) AS n,
+       CASE WHEN COUNT(y.y) > 1 AND MIN(x.x) FILTER (WHERE y.y IS NOT NULL) < MAX(x.x) FILTER (WHERE y.y IS NOT NULL)
+                 AND MIN(y.y) < MAX(y.y) THEN corr(x.x, y.y) END AS r
+FROM k LEFT JOIN x ON x.attention = k.attention LEFT JOIN y ON y.market = k.market AND y.day = x.day + k.lag
+GROUP BY ALL"""
+
+BY_QUERY["attention_lead_lag"] = ATTENTION_LEAD_LAG
+
+PRICE_MOVE_HEADLINES = f"""WITH d AS (SELECT day, AVG(avg_24h) AS price FROM price_daily GROUP BY day),
+c AS (SELECT a.day, a.price / b.price - 1 AS change FROM d a JOIN d b ON b.day = a.day - 1
+      WHERE b.price > 0 AND a.price IS NOT NULL AND a.day >= DATE '2014-02-09'),
+m AS (SELECT CAST(row_number() OVER (ORDER BY abs(change) DESC, day) AS INTEGER) AS rank, * FROM c QUALIFY rank <= 10),
+l AS (SELECT {_long_date('value')} AS news_day, lag(value) OVER (PARTITION BY dump ORDER BY line_no, line_id) AS headline
+      FROM news_lines),
+h AS (SELECT rank, news_day, headline, COUNT(*) AS n FROM m JOIN l ON news_day = day OR news_day = day - 1
+      WHERE regexp_matches(headline, '\\S') GROUP BY ALL)
+SELECT m.rank, m.day, m.change, h.news_day, h.headline, COALESCE(h.n, 0) AS n_articles FROM m LEFT JOIN h USING (rank)"""
+
+BY_QUERY["price_move_headlines"] = PRICE_MOVE_HEADLINES
+
+# All columns but the p-value, for which SQL has no distribution function.
+WEEKLY_MODELS_CONTAINING_WEEK_FITS = f"""WITH {DAILY_PANEL_CTE},
+w AS (SELECT line_no, week_start, value AS search_interest, CAST(trunc(AVG(price)) AS INTEGER) AS price,
+             CAST(trunc(AVG(n_transactions)) AS INTEGER) AS n_transactions
+      FROM weeks LEFT JOIN panel ON day BETWEEN week_start AND week_start + 6
+      WHERE report_id = 1 AND week_start IS NOT NULL GROUP BY ALL),
+r AS (SELECT 9 AS model, price AS x, search_interest AS y FROM w
+      UNION ALL SELECT 10, search_interest, price FROM w
+      UNION ALL SELECT 11, search_interest, n_transactions FROM w)
+SELECT model, CAST(regr_count(y, x) AS BIGINT) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       regr_r2(y, x) AS r2, (SELECT regr_slope(y, x) FROM mrows WHERE mrows.model = r.model) AS slope_week_key
+FROM r GROUP BY model"""

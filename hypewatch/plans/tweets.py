@@ -8,7 +8,7 @@ from hypewatch.functions.text import has_hashtag
 from hypewatch.operators import quality, rankings, sketches
 from hypewatch.operators.counting import fill_days
 from hypewatch.operators.tweets import (
-    classify_lines, consolidate_lines, hashtag_lines, quarantined_lines,
+    classify_lines, consolidate_lines, deleted_ids, hashtag_lines, quarantined_lines,
     read_tweet_fields, tweet_details as details_of, tweet_objects, usable_tweets,
 )
 from hypewatch.plans import study
@@ -175,6 +175,14 @@ def archive_upsert_by_id(spark: SparkSession, root: str) -> DataFrame:
     return quality.latest_versions(usable_flat(_lines(spark, root)), _archive(spark, root))
 
 
+def archive_without_deleted_tweets(spark: SparkSession, root: str) -> DataFrame:
+    """The merged archive without the tweets that delete notices of the stream name.
+
+    A notice counts whether it landed before or after the tweet.
+    """
+    return archive_upsert_by_id(spark, root).join(deleted_ids(_lines(spark, root)), "id", "left_anti")
+
+
 def top_users_all_sources(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Most active names over archive and batches, each tweet counted once."""
     latest = archive_upsert_by_id(spark, root)

@@ -1,5 +1,6 @@
 """Session helpers: materializing small intermediate results once."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,19 @@ def checkpoint_dir(spark) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
+def new_folder(spark) -> str:
+    """Path of a new folder under the shared checkpoint folder.
+
+    A local session that names no such folder gets one of this machine's own.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="hypewatch-")
+    return f"{base.rstrip('/')}/hypewatch-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for results reused many times.
 

@@ -9,7 +9,7 @@ from hypewatch.functions.dates import utc_day
 from hypewatch.operators.rankings import rank_top
 from hypewatch.operators.tweets import read_tweet_fields, tweet_objects, usable_tweets
 from hypewatch.streaming.sources import (
-    GROUPED_FILES, landed_batches, latest_epoch, latest_per_key, run_to_end, write_epoch,
+    GROUPED_FILES, landed_batches, latest_epoch, latest_per_key, read_log, run_to_end, write_epoch,
 )
 
 DAY_COUNTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType())])
@@ -19,8 +19,16 @@ RANKING = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("u
                         T.StructField("n", T.LongType())])
 
 
+def _close_days(spark: SparkSession, counts: DataFrame, closed: str, watermark: str | None) -> None:
+    """Append the days that ended at or before the watermark to ``closed``, unless they are there."""
+    if watermark:
+        final = counts.filter(F.date_add("day", 1) <= F.lit(watermark[:10]).cast("date"))
+        (final.join(read_log(spark, closed, DAY_COUNTS), "day", "left_anti").coalesce(1)
+         .write.mode("append").parquet(closed))
+
+
 def stream_tweets_per_day(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                          lateness: str = "21 days") -> DataFrame:
+                          lateness: str = "21 days", closed: str | None = None) -> DataFrame:
     """Tweet lines per UTC creation day in one-day event-time windows.
 
     The watermark trails the latest creation instant of earlier triggers by
@@ -28,7 +36,8 @@ def stream_tweets_per_day(spark: SparkSession, landing: str, output: str, checkp
     dropped, and a day's state is evicted once the watermark passes its end.
     Each trigger writes the days it changed (update mode) to its own epoch
     folder; the result is the newest row per day. A day whose window the
-    watermark has passed can no longer change. Window state lives in the checkpoint, so a
+    watermark has passed can no longer change; at the end of each call such days are
+    added to the table ``closed``, each once. Window state lives in the checkpoint, so a
     restart resumes the counts.
     """
     # One batch per trigger: the watermark, and so which lines are late,
@@ -46,12 +55,16 @@ def stream_tweets_per_day(spark: SparkSession, landing: str, output: str, checkp
     before = spark.conf.get(setting)
     spark.conf.set(setting, "false")
     try:
-        run_to_end(counts.writeStream.outputMode("update").foreachBatch(emit)
-                   .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-                   .queryName("tweets_per_day").start())
+        query = (counts.writeStream.outputMode("update").foreachBatch(emit)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+                 .queryName("tweets_per_day").start())
+        run_to_end(query)
     finally:
         spark.conf.set(setting, before)
-    return latest_per_key(spark, output, DAY_COUNTS, ["day"]).select("day", "n")
+    result = latest_per_key(spark, output, DAY_COUNTS, ["day"]).select("day", "n")
+    if closed and query.lastProgress:
+        _close_days(spark, result, closed, query.lastProgress["eventTime"].get("watermark"))
+    return result
 
 
 def stream_user_daily_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,

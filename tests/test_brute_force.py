@@ -11,7 +11,7 @@ import pytest
 from hypewatch.plans import models, panel, tweets
 from hypewatch.plans.reference_sql import (
     APPROX_DISTINCT_TWEETS_PER_DAY_EXACT, DAILY_PANEL_CTE, PANEL_SUMMARY, TWEET_LINES_CTE,
-    WEEKLY_MODELS_FROM_2013_FITS,
+    WEEKLY_MODELS_CONTAINING_WEEK_FITS, WEEKLY_MODELS_FROM_2013_FITS,
 )
 from hypewatch.schemas import TABLES
 
@@ -139,6 +139,18 @@ def test_weekly_models_from_2013(spark, tables):
         assert got[model].p_slope == pytest.approx(t_p(slope / se, n - 2), abs=1e-7)
 
 
+def test_weekly_models_on_real_weeks(spark, tables):
+    root, con = tables
+    want = {r[0]: r for r in con.sql(WEEKLY_MODELS_CONTAINING_WEEK_FITS).fetchall()}
+    got = {r.model: r for r in models.weekly_models_containing_week(spark, root).collect()}
+    assert sorted(got) == sorted(want) == [9, 10, 11]
+    for model, (_, n, slope, intercept, r2, keyed) in want.items():
+        g = got[model]
+        assert (g.n, g.slope, g.intercept, g.r2, g.slope_week_key) == (n, *map(pytest.approx, (slope, intercept, r2, keyed)))
+        t = math.sqrt(r2 * (n - 2) / (1 - r2))
+        assert g.p_slope == pytest.approx(t_p(t, n - 2), abs=1e-7)
+
+
 def test_position_aligned_panel(spark, tables):
     root, con = tables
     base = con.sql(f"WITH {DAILY_PANEL_CTE} SELECT * FROM panel").df()

@@ -4,7 +4,8 @@ import os
 from pyspark.sql import functions as F
 
 from hypewatch.operators.counting import news_per_day
-from hypewatch.plans import jobs, tweets
+from hypewatch.operators.tweets import deleted_ids
+from hypewatch.plans import jobs, panel, refresh, tweets
 from hypewatch.sources.text import read_lines, read_pairs, read_tweet_json
 from hypewatch.streaming.archive import committed_versions, read_upserted
 
@@ -78,3 +79,35 @@ def test_archive_upsert_job_is_idempotent(spark, data_dir, out_dir):
     assert sorted(map(tuple, want.collect()), key=repr) == first
     ids = read_upserted(spark, table).groupBy("id").count().filter(F.col("count") > 1)
     assert ids.count() == 0
+
+
+def test_deleted_tweets_leave_the_archive_once(spark, data_dir, out_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    table = f"{out_dir}/archive"
+    jobs.run_archive_deletions(spark, root, table)
+    want = sorted(map(tuple, tweets.archive_without_deleted_tweets(spark, root).collect()), key=repr)
+    assert sorted(map(tuple, read_upserted(spark, table).collect()), key=repr) == want
+    entry = committed_versions(spark, table)
+    jobs.run_archive_deletions(spark, root, table)
+    assert committed_versions(spark, table) == entry
+
+
+def test_delete_notices(spark):
+    # Made-up notices; ids beyond 2^53 must not be rounded.
+    values = ['{"delete":{"status":{"id":757015984304293889}}}', '{"delete":{"status":{"id":757015984304293889}}}',
+              '{"delete":{"status":{"id":"5"}}}', '{"delete":null}', '{"limit":{"track":7}}', '{"delete":{"status":{"id":6}}} x',
+              '{"text":"delete","status":{"id":7}}']
+    lines = spark.createDataFrame([(v,) for v in values], "value string")
+    assert [r.id for r in deleted_ids(lines).collect()] == [757015984304293889]
+
+
+def test_refresh_saves_what_the_jobs_return(spark, data_dir, out_dir):
+    for part in ("sf0.001", "odd"):
+        root, folder = os.path.join(data_dir, part), f"{out_dir}/{part}"
+        jobs.run_refresh_study(spark, root, folder)
+        report = {r.output: r for r in spark.read.parquet(f"{folder}/report").collect()}
+        assert set(report) == set(refresh.OUTPUTS)
+        for job in (panel.daily_panel, panel.weekly_panel, panel.trend_report_weeks, tweets.top_user_daily_series):
+            want = sorted(map(repr, job(spark, root).collect()))
+            assert sorted(map(repr, spark.read.parquet(f"{folder}/{job.__name__}").collect())) == want
+            assert report[job.__name__].n_rows == len(want)

@@ -1,6 +1,8 @@
+import datetime as dt
 import os
 
-from hypewatch.streaming.archive import VERSIONED, committed_versions, read_version, write_version
+from hypewatch.streaming import archive
+from hypewatch.streaming.archive import VERSIONED, committed_versions, read_version, version_path, write_changes, write_version
 from hypewatch.streaming.sources import latest_epoch, latest_per_key, read_epochs, write_epoch
 
 
@@ -27,11 +29,27 @@ def test_versions_commit_and_replay(spark, out_dir):
     assert read_version(spark, table).count() == 1
 
 
+def test_changes_hold_only_new_ids_and_are_merged_when_read(spark, out_dir, monkeypatch):
+    table, t = os.path.join(out_dir, "t"), dt.datetime(2016, 7, 1)
+    columns = "id long, message string, date string, user_id long, user string, followers int, landed_at timestamp, line_id long"
+    change = lambda *rows: spark.createDataFrame([(i, m, None, None, "u", 3, t, n) for i, m, n in rows], columns)
+    texts = lambda: {r.id: r.message for r in read_version(spark, table).collect()}
+    write_version(spark, table, 0, spark.createDataFrame(
+        [(i, "old", None, None, "u", 3, None, None, "archive") for i in (1, 2, 3)], VERSIONED))
+    write_changes(spark, table, 1, change((2, "first", 1), (2, "second", 2)))
+    changed = committed_versions(spark, table)[1]
+    assert not changed.full and spark.read.parquet(version_path(table, 1, changed.attempt)).count() == 1
+    assert texts() == {1: "old", 2: "second", 3: "old"}
+    monkeypatch.setattr(archive, "MAX_CHANGES", 2)
+    write_changes(spark, table, 2, change((4, "new", 3)))
+    assert committed_versions(spark, table)[2].full and texts() == {1: "old", 2: "second", 3: "old", 4: "new"}
+    write_changes(spark, table, 2, change((4, "new", 3)))  # replayed trigger
+    assert texts() == {1: "old", 2: "second", 3: "old", 4: "new"}
+
+
 def test_lines_behind_the_newest_watermark_are_dropped(spark, out_dir):
     # Made-up batches: the second moves the watermark past the day of the others.
-    import datetime as dt
     import json
-    import os
 
     from hypewatch.schemas import TWEET_LINES
     from hypewatch.streaming.counts import stream_tweets_per_day
@@ -49,7 +67,9 @@ def test_lines_behind_the_newest_watermark_are_dropped(spark, out_dir):
 
     for i, day in enumerate([1, 30, 1]):
         land(i, day)
-    first = {r.day.day: r.n for r in stream_tweets_per_day(spark, landing, *run).collect()}
+    closed = os.path.join(out_dir, "closed")
+    first = {r.day.day: r.n for r in stream_tweets_per_day(spark, landing, *run, closed=closed).collect()}
     land(3, 1)
-    again = {r.day.day: r.n for r in stream_tweets_per_day(spark, landing, *run).collect()}
+    again = {r.day.day: r.n for r in stream_tweets_per_day(spark, landing, *run, closed=closed).collect()}
     assert first == again == {1: 1, 30: 1}
+    assert [(r.day.day, r.n) for r in spark.read.parquet(closed).collect()] == [(1, 1)]
