@@ -32,6 +32,8 @@ from hypewatch.session import materialize
 GRAM, STEP = 32, 100
 #: Starts looked at together; bounds the memory of a task whatever the length of a text.
 BLOCK = 1 << 20
+#: Tasks that share the pieces of one very common key.
+SHARES = 64
 PLACE = (1 << 22) - 1
 
 
@@ -130,17 +132,32 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             ["row", "kept", "n_removed", "spans"])
 
 
+def _held_by(pieces: DataFrame, counts: DataFrame, *on: str) -> DataFrame:
+    """The pieces whose columns ``on`` are in ``counts``, which has their number of pieces as ``copies``.
+
+    A passage of very many documents makes one key with a large part of all pieces. Keys
+    with more than a thousandth of them, of which there are fewer than a thousand, are
+    dealt over ``SHARES`` tasks each.
+    """
+    counts = materialize(counts.select(*on, "copies"))
+    least = (counts.agg(F.sum("copies")).first()[0] or 0) // 1_000
+    name = F.xxhash64(*on)
+    hot = name.isin([r[0] for r in counts.where(F.col("copies") > least).select(name).collect()])
+    shares = F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(F.lit(0)))).alias("share")
+    share = F.when(hot, F.pmod(F.xxhash64("doc_id", "version", "start"), F.lit(SHARES)).cast("int")).otherwise(0)
+    return pieces.withColumn("share", share).join(counts.select(*on, shares), [*on, "share"], "left_semi").drop("share")
+
+
 def _repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """Where repeated strings start: doc_id, version, start and n (that many starts in a row)."""
     place = ["doc_id", "version"]
     where = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version int, start bigint"
     pieces = docs.select(*place, "text").mapInArrow(lambda b: _pieces(b, length), f"key bigint, span bigint, {where}, n int")
-    again = pieces.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
-    pieces = materialize(pieces.join(again, "key", "left_semi"))
+    pieces = materialize(_held_by(pieces, pieces.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"), "key"))
 
     spans = pieces.groupBy("key", "span").agg(F.count("*").alias("copies"), F.min(F.struct(*place, "start", "n")).alias("one"))
     edges = spans.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
-    inside = pieces.join(spans.where("copies > 1").select("key", "span"), ["key", "span"], "left_semi").select(*place, "start", "n")
+    inside = _held_by(pieces, spans.where("copies > 1"), "key", "span").select(*place, "start", "n")
 
     # One copy of each stretch stands for all: the others only ask whether it occurs again.
     open_ = (spans.join(edges, "key", "left_semi").select("one.*").groupBy(*place)
