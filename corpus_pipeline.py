@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, root) and returns a DataFrame. ``docs`` is what the
 stage before returned, stored and read again; ``root`` is the folder of the input
-tables. All stages but the last return the columns of ``documents``.
+tables. All stages but the last return the columns of ``documents``, any further ones
+included. An empty table gives an empty one. A NULL text counts as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,15 @@ from hypewatch.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that are not toxic by the model learned from the labels."""
     model = toxicity.train(docs, spark.read.parquet(table_path(root, "labels")))
-    judged = toxicity.score(docs.withColumn("_text", F.col("text")), model)
-    return judged.where("predicted = 0").withColumnRenamed("_text", "text").select(*docs.columns)
+    judged = toxicity.score(docs.select(F.struct("*").alias("document"), "text"), model)
+    return judged.where("predicted = 0").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Documents without words or without an id stay, and so do rows that share the smallest id.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
     others = (groups.where("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct())
     return docs.join(others, (F.col("doc_id") == F.col("_id")) & (F.hash("text") == F.col("_version")), "left_anti")
@@ -32,17 +36,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
     A character that a cut splits goes too. Documents of which nothing is left go.
     """
-    cut = repeats.remove_repeats(docs)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", others))
     left = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") > 0, F.translate(F.make_valid_utf8(left), "\ufffd", "")).otherwise(left)
-    return (cut.withColumn("text", text).where("n_removed = 0 or length(text) > 0")
+    return (cut.withColumn("text", text).where("n_removed = 0 or length(text) > 0").select("document.*", "text")
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as the target weight of its source asks for."""
-    mixed = mixing.mix(docs.withColumn("size", mixing.word_count(F.col("text"))))
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return mixing.mix(sized).where("copies > 0").select("document", copies).select("document.*")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -52,7 +52,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int =
         shards: int = 64) -> DataFrame:
     """Add ``copies``, the times each row is taken, and source_size and target.
 
-    ``docs`` has columns doc_id, source and size, and any others; they are kept.
+    ``docs`` has columns doc_id, source and size, and any others; they are kept,
+    except those named like the new ones.
     A row is taken floor or ceil of target / source_size times. Rows of size 0
     count like others but add nothing. Reruns give the same copies; rows that are
     equal in source, size and doc_id are interchangeable. An empty table gives
@@ -63,7 +64,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int =
     own cell; so a source with most of the rows is spread over many tasks.
     """
     cell = ["_source", "size", "_shard"]
-    placed = (docs.withColumn("_source", F.struct(F.col("source").isNull().alias("n"), F.coalesce("source", F.lit("")).alias("s")))
+    placed = (docs.drop("copies", "source_size", "target").withColumn("_source", F.struct(F.col("source").isNull().alias("n"), F.coalesce("source", F.lit("")).alias("s")))
               .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards))))
     cells = placed.groupBy(*cell).agg(F.count("*").alias("_rows"))
     earlier = Window.partitionBy("_source").orderBy("size", "_shard").rowsBetween(Window.unboundedPreceding, -1)

@@ -31,7 +31,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     A rule is (verdict, host, path); it fits the host and its subdomains where
     the page's path starts with the rule's.
     """
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<verdict: string, rule: string>")
     for verdict, name, start in sorted(rules, key=lambda r: len(r[1] + r[2])):
         fits = ((host == name) | host.endswith(f".{name}")) & path.startswith(start)
         found = F.when(fits, F.struct(F.lit(verdict).alias("verdict"), F.lit(name + start).alias("rule"))).otherwise(found)
@@ -86,15 +86,16 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]], max_bad: float = 0.2, z: float = 1.64) -> DataFrame:
     """Add host, path, rule, bad_share and verdict (``allow`` or ``block``) to pages.
 
-    ``pages`` has columns url and bad (see ``host_reputation``) and any others.
+    ``pages`` has columns url and bad (see ``host_reputation``) and any others; those
+    named like the new ones are replaced.
     Where no rule fits, a page is blocked if even the lower bound of its host's
     share of bad pages, mean - z * sd, is above ``max_bad``. A NULL url, or one
     without ``://``, has an empty host and path and is judged like any host.
     """
     read = (pages.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url"))).drop("url")
             .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)))
-    known = host_reputation(read.select("host", "bad"))
-    sure = F.col("mean") - z * F.col("sd") > max_bad
+    known = host_reputation(read.select("host", "bad")).select("host", F.col("mean").alias("_mean"), F.col("sd").alias("_sd"))
+    sure = F.col("_mean") - z * F.col("_sd") > max_bad
     return (read.drop("bad").join(known, "host", "left").withColumn("rule", F.col("_rule.rule"))
             .withColumn("verdict", F.coalesce("_rule.verdict", F.when(sure, "block").otherwise("allow")))
-            .withColumnRenamed("mean", "bad_share").drop("_rule", "sd"))
+            .withColumn("bad_share", F.col("_mean")).drop("_rule", "_mean", "_sd"))
