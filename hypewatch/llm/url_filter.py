@@ -68,6 +68,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     ``outcomes`` has columns host and bad (true, false, or NULL for pages without
     a label, whose hosts get their prior). Hosts are summed up before any join.
     The registered domain is the last two labels of a host, the suffix the last.
+    Before any label is seen, one page in ten is taken to be bad.
     """
     hosts = outcomes.groupBy("host").agg(F.count("bad").cast("double").alias("n"),
                                          F.sum(F.coalesce(F.col("bad").cast("double"), F.lit(0.0))).alias("bad"))
@@ -75,7 +76,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
              .withColumn("suffix", F.substring_index("host", ".", -1)).withColumn("top", F.lit(0)))
     up = lambda df, child, *keep: df.groupBy(child, *keep).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     domains, suffixes = up(hosts, "domain", "suffix"), up(hosts, "suffix", "top")
-    every = up(hosts, "top").select("top", ((F.col("bad") + 1) / (F.col("n") + 2)).alias("mean"))
+    every = up(hosts, "top").select("top", ((F.col("bad") + 0.1) / (F.col("n") + 1)).alias("mean"))
     by_suffix = _posterior(suffixes, "suffix", "top", every).select("suffix", "mean")
     by_domain = _posterior(domains, "domain", "suffix", by_suffix).select("domain", "mean")
     a, b = F.col("a"), F.col("b")
