@@ -10,10 +10,12 @@ reaches a threshold. All links count, so the groups are exact:
 3. Sets that share a prefix shingle, and whose sizes allow the threshold, meet in
    the cell of the smallest of them. A large cell is cut into blocks, and every
    pair of blocks is a cell of its own.
-4. In a cell, a pair must also share a prefix shingle in a second and in a third
+4. A histogram of its hashes stands for each set at first. Two histograms bound the
+   overlap from above; texts are sent only to cells where they can have a link.
+5. In a cell, a pair must also share a prefix shingle in a second and in a third
    order (the reverse of the hashes, and another hash) before its overlap counts.
    Only the links of a spanning forest leave a cell.
-5. Connected components of these links are the groups.
+6. Connected components of these links are the groups.
 """
 
 from collections.abc import Iterator
@@ -87,14 +89,21 @@ def _prefix(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1
 
 
+def _histogram(shingles: np.ndarray) -> bytes:
+    """How many shingles have each value of their last bits, 255 at most; two to four a bin for most sets."""
+    size = 1 << min(12, max(4, len(shingles).bit_length() - 2))
+    return np.minimum(np.bincount((shingles & U64(size - 1)).astype(np.int64), minlength=size), 255).astype(np.uint8).tobytes()
+
+
 def _summaries(batches: Iterator[pa.RecordBatch], size: int, share: float) -> Iterator[pa.RecordBatch]:
-    """A row (doc_id, version, digest, n) for each text, and (token, docs) for shingles common in the batch."""
+    """A row (doc_id, version, digest, n, histogram) for each text, and (token, docs) for shingles common in the batch."""
     windows = Windows(SEGMENT)
     for batch in portions(batches, 2):
-        digests, counts, sets = [], [], {}
+        digests, counts, histograms, sets = [], [], [], {}
         for shingles in shingle_sets(windows, batch.column(2), size):
             digests.append(_digest(shingles))
             counts.append(len(shingles))
+            histograms.append(_histogram(shingles))
             sets[digests[-1]] = shingles
         token, docs = np.unique(np.concatenate([*sets.values(), np.zeros(0, U64)]), return_counts=True)
         often = docs >= max(4, share * len(batch))
@@ -103,10 +112,10 @@ def _summaries(batches: Iterator[pa.RecordBatch], size: int, share: float) -> It
         pad = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(more, kind)])
         yield pa.RecordBatch.from_arrays(
             [pa.concat_arrays([batch.column(0), pa.nulls(more, batch.column(0).type)]), pad(batch.column(1), pa.int32()),
-             pad(digests, pa.int64()), pad(counts, pa.int32()),
+             pad(digests, pa.int64()), pad(counts, pa.int32()), pad(histograms, pa.binary()),
              pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(token)]),
              pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(docs, pa.int64())])],
-            ["doc_id", "version", "digest", "n", "token", "docs"])
+            ["doc_id", "version", "digest", "n", "histogram", "token", "docs"])
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -136,6 +145,40 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, common
                 ["token", "digest", "n", "common"])
 
 
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The members of each cell that can have a link there; rows (hub, i, j, own, digest, n, histogram) in order of cells.
+
+    What two histograms differ by is at most the number of shingles that only one set has.
+    Pairs inside a block are left to the cell of that block alone.
+    """
+    def rows():
+        for batch in batches:
+            yield from zip(*[column.to_pylist() for column in batch.columns], strict=True)
+
+    def table(kept):
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
+            zip(*kept, strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.int64()), strict=True)], ["hub", "i", "j", "digest"])
+
+    kept = []
+    for cell, found in groupby(rows(), key=lambda row: row[:3]):
+        _, _, _, own, digest, n, histogram = zip(*found, strict=True)
+        own, n, size = np.array(own), np.array(n, dtype=np.int64), min(map(len, histogram))
+        bins = np.stack([np.frombuffer(h, np.uint8).reshape(-1, size).sum(0, dtype=np.int32) for h in histogram])
+        near = np.zeros(len(n), dtype=bool)
+        for k in range(1, len(n)):
+            total = n[:k] + n[k]
+            common = (total - np.abs(bins[:k] - bins[k]).sum(1)) // 2
+            fits = (common * 100 >= percent * (total - common)) & ((cell[1] == cell[2]) | (own[:k] != own[k]))
+            near[:k] |= fits
+            near[k] = fits.any()
+        kept += [(*cell, digest[k]) for k in np.flatnonzero(near).tolist()]
+        if len(kept) > 10_000:
+            yield table(kept)
+            kept = []
+    if kept:
+        yield table(kept)
+
+
 def _share_prefix(sets: list[np.ndarray], order, percent: int) -> np.ndarray:
     """Which pairs share a shingle in the prefixes of one more order."""
     return _overlaps([order(s)[:_prefix(len(s), percent)] for s in sets]) > 0
@@ -228,7 +271,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sha
     texts = docs.select("doc_id", F.hash("text").alias("version"), "text")
     read = materialize(texts.mapInArrow(
         lambda b: _summaries(b, size, share),
-        f"doc_id {kind}, version int, digest bigint, n int, token bigint, docs bigint"))
+        f"doc_id {kind}, version int, digest bigint, n int, histogram binary, token bigint, docs bigint"))
     known = read.where("digest is not null").select("doc_id", "version", "digest", "n")
     often = (read.where("token is not null").groupBy("token").agg(F.sum("docs").alias("docs"))
              .orderBy(F.desc("docs"), "token").limit(max_common).toPandas().sort_values("token"))
@@ -245,9 +288,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sha
                .join(sizes, "hub").withColumn("blocks", F.ceil(F.col("members") / block).cast("int"))
                .withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "digest"))
-    one = known.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "version")).alias("one")).select("digest", "one.*")
-    wanted = members.join(one, "digest")
+               .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "digest"))
+    one = (read.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "version", "n", "histogram")).alias("one"))
+           .select("digest", "one.*"))
+    possible = (members.join(one, "digest").select("hub", "i", "j", "own", "digest", "n", "histogram")
+                .repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+                .mapInArrow(lambda b: _possible(b, percent), "hub bigint, i int, j int, digest bigint"))
+    wanted = materialize(possible).join(one.select("digest", "doc_id", "version"), "digest")
     packed = texts.mapInArrow(_packed, f"doc_id {kind}, version int, packed binary")
     together = (packed.join(wanted, packed["doc_id"].eqNullSafe(wanted["doc_id"]) & (packed["version"] == wanted["version"]))
                 .select("hub", "i", "j", "digest", "packed").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j"))
