@@ -32,15 +32,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur again out of the texts.
+    """Cut passages of more than 50 words that occur again out of the texts.
 
-    A character that a cut splits goes too. Documents of which nothing is left go.
+    Documents of which nothing is left go.
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
-    cut = repeats.remove_repeats(docs.select("doc_id", "text", others))
-    left = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") > 0, F.translate(F.make_valid_utf8(left), "\ufffd", "")).otherwise(left)
-    return (cut.withColumn("text", text).where("n_removed = 0 or length(text) > 0").select("document.*", "text")
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", others), 51, words=True)
+    return (cut.withColumn("text", F.col("kept").cast("string")).where("n_removed = 0 or length(text) > 0").select("document.*", "text")
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 

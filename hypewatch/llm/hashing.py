@@ -42,8 +42,9 @@ class Windows:
         self.down = _powers(pow(MULTIPLIER, -1, 1 << 64), size + 1)
 
     def sums(self, data: np.ndarray) -> np.ndarray:
+        """The running sum over bytes, or over units that are 64-bit hashes already."""
         out = np.zeros(len(data) + 1, dtype=U64)
-        np.cumsum(CODES[data] * self.up[:len(data)], out=out[1:])
+        np.cumsum((CODES[data] if data.dtype == np.uint8 else data) * self.up[:len(data)], out=out[1:])
         return out
 
     def hashes(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -89,6 +89,22 @@ def test_repeated_passages_as_by_brute_force(docs):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_words_as_by_brute_force(docs):
+    length = 51
+    more = docs.union(docs.sparkSession.createDataFrame([(60 + i, t, "a", 1, "v", 7) for i, t in enumerate(
+        ["é " + words(5, 6000)[900:1220] + " ü", "so " * 60, "(" + " -- ".join(words(3, 40).split()) + ") " + words(4, 30), "漢字" * 40])], DOC))
+    rows = [(r["doc_id"], r["text"] or "") for r in more.collect()]
+    split = [[w for t in text.split() for w in re.findall("[一-龥]|[^一-龥]+", t.strip("()-"))] for _, text in rows]
+    seen = Counter(tuple(w[i:i + length]) for w in split for i in range(len(w) - length + 1))
+    want = Counter()
+    for (doc_id, _), w in zip(rows, split, strict=True):
+        gone = {i + k for i in range(len(w) - length + 1) if seen[tuple(w[i:i + length])] > 1 for k in range(length)}
+        want[doc_id, "".join(x for i, x in enumerate(w) if i not in gone)] += 1
+    cut = repeats.remove_repeats(more, length, words=True).collect()
+    assert Counter((r["doc_id"], re.sub(r"[\s()-]", "", bytes(r["kept"]).decode())) for r in cut) == want
+    assert sum(r["n_removed"] > 0 for r in cut) > 8
+
+
 def test_near_duplicates_as_by_brute_force(docs):
     rows = docs.where("doc_id is not null").collect()
     upper = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})

@@ -51,6 +51,16 @@ def test_stages_take_effect_and_keep_all_columns(spark, root):
         assert table.where(" or ".join(f"{c} != '{c}'" for c in CLASHING)).count() == 0
 
 
+def test_repeated_passages_count_in_words(spark):
+    short, long = words(1, 50), words(2, 51)
+    assert len(long) < 400
+    own = [words(10 + i, 70) for i in range(6)]
+    texts = [f"{own[0]} {short} {own[1]}", f"{own[2]}\n{short}", f'{own[3]} "{long}." {own[4]}', f"{long}\n{own[5]}"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id bigint, text string, n_chars int")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: f"{own[3]} {own[4]}", 3: own[5]}
+
+
 def test_all_stages_run_on_full_and_empty_tables(spark, root, tmp_path):
     assert corpus_pipeline.run(spark, root).where("padding < 0").count() == 0
     for name in ("documents", "labels"):
