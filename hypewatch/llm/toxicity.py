@@ -88,10 +88,12 @@ def _cues(texts: list[np.ndarray], toxic: np.ndarray, cues: np.ndarray, least: f
 
 
 def fit(texts: list[np.ndarray], vocabulary: list[str], toxic: np.ndarray, least: float = 25.0, steps: int = 60,
-        l2: float = 0.01) -> ToxicityModel | None:
+        l2: float = 0.01, stands_for: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel | None:
     """Find cues, label the words by them, and fit the field and the curve.
 
-    A text is an array of positions in ``vocabulary``.
+    A text is an array of positions in ``vocabulary``. ``stands_for`` is the number of
+    labelled documents for each one given, by class, so that the model has their true
+    shares.
     """
     if len(set(toxic.tolist())) < 2 or not vocabulary:
         return None
@@ -114,21 +116,23 @@ def fit(texts: list[np.ndarray], vocabulary: list[str], toxic: np.ndarray, least
     column = held[words[at]][row, column]
     label = np.zeros(len(words))
     label[at] = np.repeat(toxic, length)[at]
+    counts = np.array(stands_for)[toxic]
+    each = np.repeat(counts, length)
     chained = np.ones(len(words), dtype=bool)
     chained[np.cumsum(chain) - chain] = False
     pairs = np.flatnonzero(chained)
 
     # Gradient of the log-likelihood: observed less expected features. The scores of state
     # changes are the observed log-odds, smoothed; only the emissions need steps.
-    change = 1.0 + np.bincount((2 * label[pairs - 1] + label[pairs]).astype(int), minlength=4).reshape(2, 2)
+    change = 1.0 + np.bincount((2 * label[pairs - 1] + label[pairs]).astype(int), each[pairs], minlength=4).reshape(2, 2)
     change = np.log(change / change.sum(1, keepdims=True))
-    weight, bias, size = np.zeros(len(cues)), -4.0, np.maximum(1, np.bincount(column, minlength=len(cues)))
+    weight, bias, size = np.zeros(len(cues)), -4.0, np.maximum(1, np.bincount(column, each[at][row], minlength=len(cues)))
     for _ in range(steps):
         emission = np.full(len(words), bias)
         emission[at] += np.bincount(row, weight[column], minlength=len(at))
-        gap = label - marginals(emission, chain, change)
+        gap = each * (label - marginals(emission, chain, change))
         weight += 2 * (np.bincount(column, gap[at][row], minlength=len(cues)) / size - l2 * weight)
-        bias += 2 * gap.mean()
+        bias += 2 * gap.sum() / each.sum()
     emission = np.full(len(words), bias)
     emission[at] += np.bincount(row, weight[column], minlength=len(at))
     chance = marginals(emission, chain, change)
@@ -136,8 +140,9 @@ def fit(texts: list[np.ndarray], vocabulary: list[str], toxic: np.ndarray, least
     a, b = 0.0, 0.0
     for _ in range(50):  # Newton steps of a logistic regression with one input and a light ridge
         p = 1 / (1 + np.exp(-(a + b * mass)))
-        g = np.array([(toxic - p).sum() - 1e-3 * a, ((toxic - p) * mass).sum() - 0.1 * b])
-        v = p * (1 - p)
+        off = counts * (toxic - p)
+        g = np.array([off.sum() - 1e-3 * a, (off * mass).sum() - 0.1 * b])
+        v = counts * p * (1 - p)
         h = np.array([[v.sum() + 1e-3, (v * mass).sum()], [(v * mass).sum(), (v * mass * mass).sum() + 0.1]])
         a, b = np.array([a, b]) + np.clip(np.linalg.solve(h, g), -2, 2)
     return ToxicityModel({c: float(w) for c, w in zip(cues, weight, strict=True)}, float(bias), change, (float(a), float(b)))
@@ -146,12 +151,17 @@ def fit(texts: list[np.ndarray], vocabulary: list[str], toxic: np.ndarray, least
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, seed: int = 1) -> ToxicityModel | None:
     """Fit a model to ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1); None without both classes.
 
-    ``max_rows`` labelled ids at most are chosen by a hash; of these, texts with the same
-    smallest hash of three words in a row count once, so that copies of one document make no cues.
+    ``max_rows`` labelled ids at most are chosen by a hash, half of them of each class, or more
+    where the other class has fewer; of these, texts with the same smallest hash of three words
+    in a row count once, so that copies of one document make no cues.
     """
-    chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows))
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    there = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    if len(there) < 2:
+        return None
+    drawn = [min(there[k], max(max_rows // 2, max_rows - there[1 - k])) for k in (0, 1)]
+    clean, bad = (labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(drawn[k]) for k in (0, 1))
+    sample = (docs.select("doc_id", "text").join(F.broadcast(clean.union(bad)), "doc_id").select("text", "toxic")
               .where("text is not null").toPandas().sort_values(["text", "toxic"]))
     texts, toxic, seen, number = [], [], set(), {}
     for text, label in zip(sample["text"], sample["toxic"], strict=True):
@@ -164,7 +174,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, seed: int =
             seen.add(mark)
             texts.append(words)
             toxic.append(label)
-    return fit(texts, list(number), np.array(toxic, dtype=np.int64)) if texts else None
+    stands_for = (there[0] / drawn[0], there[1] / drawn[1])
+    return fit(texts, list(number), np.array(toxic, dtype=np.int64), stands_for=stands_for) if texts else None
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

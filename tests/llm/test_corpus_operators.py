@@ -245,6 +245,14 @@ def test_toxic_words_are_found(spark):
     assert toxicity.train(df, df.limit(0).select("doc_id", "toxic")) is None
 
 
+def test_rare_toxic_labels_are_all_learned_from(spark):
+    # "zounds" is made up as the offending word of this test.
+    rows = [(i, words(i, 40) + (" zounds zounds" if i % 100 == 0 else ""), int(i % 100 == 0)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(df, df.select("doc_id", "toxic"), max_rows=300)
+    assert {r["doc_id"] for r in toxicity.score(df, model).where("predicted = 1").collect()} == set(range(0, 3000, 100))
+
+
 def test_rules_and_reputation(spark):
     rules = (("block", "net", "/"), ("allow", "a.net", "/ok/"), ("block", "b.org", "/x"))
     rows = [("http://A.Net/ok/1?q", None), ("http://www.a.net/no#", None), ("https://xa.net", None), ("ftp://b.org/xy", None), (None, None), ("b.org/x", None)]
