@@ -11,6 +11,7 @@ sum up to the score of the document, through a logistic curve fitted to its labe
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,13 @@ WORD = regex.compile(r"\p{L}+")
 BEGINNINGS = (5, 6, 7)
 #: Words of a chain in training.
 CHAIN = 250
+#: Letters of a word that count.
+LETTERS = 40
 
 
 def cues_of(word: str) -> list[str]:
     """The features of a lower-cased word: itself, and its beginnings marked by a hyphen."""
+    word = word[:LETTERS]
     return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
 
 
@@ -88,12 +92,12 @@ def _cues(texts: list[np.ndarray], toxic: np.ndarray, cues: np.ndarray, least: f
 
 
 def fit(texts: list[np.ndarray], vocabulary: list[str], toxic: np.ndarray, least: float = 25.0, steps: int = 60,
-        l2: float = 0.01, stands_for: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel | None:
+        l2: float = 0.01, stands_for: tuple[float, float] = (1.0, 1.0), times: np.ndarray | float = 1.0) -> ToxicityModel | None:
     """Find cues, label the words by them, and fit the field and the curve.
 
     A text is an array of positions in ``vocabulary``. ``stands_for`` is the number of
     labelled documents for each one given, by class, so that the model has their true
-    shares.
+    shares. ``times`` is how often longer than the given part each whole text is.
     """
     if len(set(toxic.tolist())) < 2 or not vocabulary:
         return None
@@ -136,7 +140,7 @@ def fit(texts: list[np.ndarray], vocabulary: list[str], toxic: np.ndarray, least
     emission = np.full(len(words), bias)
     emission[at] += np.bincount(row, weight[column], minlength=len(at))
     chance = marginals(emission, chain, change)
-    mass = np.log1p(np.bincount(np.repeat(np.arange(len(texts)), length), chance ** 2, minlength=len(texts)))
+    mass = np.log1p(times * np.bincount(np.repeat(np.arange(len(texts)), length), chance ** 2, minlength=len(texts)))
     a, b = 0.0, 0.0
     for _ in range(50):  # Newton steps of a logistic regression with one input and a light ridge
         p = 1 / (1 + np.exp(-(a + b * mass)))
@@ -148,12 +152,35 @@ def fit(texts: list[np.ndarray], vocabulary: list[str], toxic: np.ndarray, least
     return ToxicityModel({c: float(w) for c, w in zip(cues, weight, strict=True)}, float(bias), change, (float(a), float(b)))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, seed: int = 1) -> ToxicityModel | None:
+def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From text and toxic to a row for each chain of words; ``turn`` numbers the chains of a text in a random order."""
+    for batch in batches:
+        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+            text = text.as_py()
+            words = [w[:LETTERS] for w in WORD.findall(text.lower())]
+            codes = np.array([crc32(w.encode()) for w in words], dtype=np.uint64)
+            run = np.zeros(max(0, len(words) - 2), dtype=np.uint64)
+            for i in range(3):
+                run = mix(run + codes[i:i + len(run)])
+            mark = run.min(initial=~np.uint64(0))
+            n = max(1, -(-len(words) // CHAIN))
+            turn = np.argsort(np.argsort(mix(np.arange(n, dtype=np.uint64) + mark)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(n, mark).view(np.int64)), pa.array([crc32(text.encode())] * n, pa.int64()), pa.array([toxic] * n, pa.int32()),
+                 pa.array(range(n), pa.int32()), pa.array(turn, pa.int32()), pa.array([len(words)] * n, pa.int64()),
+                 pa.array([" ".join(words[i * CHAIN:(i + 1) * CHAIN]) for i in range(n)])],
+                ["mark", "text", "toxic", "place", "turn", "n_words", "words"])
+
+
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, seed: int = 1, max_chains: int = 16_000) -> ToxicityModel | None:
     """Fit a model to ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1); None without both classes.
 
     ``max_rows`` labelled ids at most are chosen by a hash, half of them of each class, or more
     where the other class has fewer; of these, texts with the same smallest hash of three words
     in a row count once, so that copies of one document make no cues.
+
+    The driver gets ``max_chains`` chains of ``CHAIN`` words of up to ``LETTERS`` letters at most.
+    If the texts have more, each gives one chain chosen by a hash, then each a second one, and so on.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     there = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -161,21 +188,20 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, seed: int =
         return None
     drawn = [min(there[k], max(max_rows // 2, max_rows - there[1 - k])) for k in (0, 1)]
     clean, bad = (labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(drawn[k]) for k in (0, 1))
-    sample = (docs.select("doc_id", "text").join(F.broadcast(clean.union(bad)), "doc_id").select("text", "toxic")
-              .where("text is not null").toPandas().sort_values(["text", "toxic"]))
-    texts, toxic, seen, number = [], [], set(), {}
-    for text, label in zip(sample["text"], sample["toxic"], strict=True):
-        words = np.array([number.setdefault(w, len(number)) for w in WORD.findall(text.lower())], dtype=np.int32)
-        run = np.zeros(max(0, len(words) - 2), dtype=np.uint64)
-        for i in range(3):
-            run = mix(run + words[i:i + len(run)].astype(np.uint64))
-        mark = int(run.min(initial=~np.uint64(0)))
-        if mark not in seen:
-            seen.add(mark)
-            texts.append(words)
-            toxic.append(label)
+    sample = (docs.select("doc_id", "text").join(F.broadcast(clean.union(bad)), "doc_id").where("text is not null").select("text", "toxic")
+              .mapInArrow(_chains, "mark bigint, text bigint, toxic int, place int, turn int, n_words bigint, words string")
+              .orderBy("turn", "mark", "text", "toxic", "place").limit(max_chains).toPandas())
+    texts, toxic, whole, number = [], [], [], {}
+    order = ["mark", "text", "toxic", "place"]
+    for _, same in sample.drop_duplicates(order).sort_values(order).groupby("mark"):
+        first = same.iloc[0]
+        one = same[(same["text"] == first["text"]) & (same["toxic"] == first["toxic"])]
+        texts.append(np.array([number.setdefault(w, len(number)) for part in one["words"] for w in part.split()], dtype=np.int32))
+        toxic.append(first["toxic"])
+        whole.append(first["n_words"])
+    times = np.array(whole) / np.maximum(1, [len(t) for t in texts])
     stands_for = (there[0] / drawn[0], there[1] / drawn[1])
-    return fit(texts, list(number), np.array(toxic, dtype=np.int64), stands_for=stands_for) if texts else None
+    return fit(texts, list(number), np.array(toxic, dtype=np.int64), stands_for=stands_for, times=times) if texts else None
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

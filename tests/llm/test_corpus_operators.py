@@ -253,6 +253,18 @@ def test_rare_toxic_labels_are_all_learned_from(spark):
     assert {r["doc_id"] for r in toxicity.score(df, model).where("predicted = 1").collect()} == set(range(0, 3000, 100))
 
 
+def test_driver_gets_a_bounded_part_of_long_texts(spark, monkeypatch):
+    # "zounds" is made up as the offending word of this test.
+    rows = [(i, words(i, 3000).replace(" a", " zounds a" if i % 2 else " a") + " " + "x" * 5000, i % 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    given, fit = [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda texts, vocabulary, *a, **b: given.append((texts, vocabulary)) or fit(texts, vocabulary, *a, **b))
+    model = toxicity.train(df, df.select("doc_id", "toxic"), max_chains=80)
+    (texts, vocabulary), = given
+    assert len(texts) == 40 and sum(map(len, texts)) <= 80 * toxicity.CHAIN and max(map(len, vocabulary)) <= toxicity.LETTERS
+    assert all(r["predicted"] == r["doc_id"] % 2 for r in toxicity.score(df, model).collect())
+
+
 def test_rules_and_reputation(spark):
     rules = (("block", "net", "/"), ("allow", "a.net", "/ok/"), ("block", "b.org", "/x"))
     rows = [("http://A.Net/ok/1?q", None), ("http://www.a.net/no#", None), ("https://xa.net", None), ("ftp://b.org/xy", None), (None, None), ("b.org/x", None)]
