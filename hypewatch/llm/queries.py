@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypewatch.llm import (fingerprints, language, mixing, near_duplicates, nearest, neighbours, packing, repeats, tokens, toxicity,
+from hypewatch.llm import (fingerprints, language, manifest, mixing, near_duplicates, nearest, neighbours, packing, repeats, tokens, toxicity,
                            url_filter)
 from hypewatch.session import materialize
 from hypewatch.sources.tables import table_path
@@ -105,3 +105,23 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every line of every document."""
     return tokens.section_tokens(_table(spark, root, "documents"), tokens.share_vocabulary(spark))
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """The proof of every document in the manifest of all, and whether a copy passes it.
+
+    In the copies to be judged, every seventh document (by a hash of its id) has a wrong n_chars.
+    """
+    docs = _table(spark, root, "documents")
+
+    def leaf(n_chars):
+        return manifest.sha256(*map(manifest.field, (F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))))
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                         F.when(changed, leaf(F.col("n_chars").cast("decimal(20,0)") + 1)).alias("copy"))
+    proven = manifest.prove(leaves, "lang", "doc_id", "leaf")
+    folded = manifest.fold(F.coalesce("row.copy", "row.leaf"), F.col("proof"))
+    return (proven.select("row.doc_id", "row.leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
