@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypewatch.llm import (fingerprints, language, manifest, mixing, near_duplicates, nearest, neighbours, packing, repeats, tokens, toxicity,
+from hypewatch.llm import (codes, fingerprints, language, manifest, mixing, near_duplicates, nearest, neighbours, packing, repeats, tokens, toxicity,
                            url_filter)
 from hypewatch.session import materialize
 from hypewatch.sources.tables import table_path
@@ -125,3 +125,13 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
     return (proven.select("row.doc_id", "row.leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
                           folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as a code of four bytes, and what is lost by it for itself and for all vectors of its label."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "label", nearest.scaled(F.col("embedding")).alias("v"))
+    coded, books = codes.encode(vectors)
+    coded = coded.select("row.vec_id", "row.label", "code", "error")
+    lost = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    return (coded.join(lost, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codes.digest(books)).alias("codebooks_sha256")))
