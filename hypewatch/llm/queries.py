@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypewatch.llm import (codes, fingerprints, language, manifest, mixing, near_duplicates, nearest, neighbours, packing, repeats, tokens, toxicity,
+from hypewatch.llm import (codes, fingerprints, language, manifest, minhash, mixing, near_duplicates, nearest, neighbours, packing, repeats, tokens, toxicity,
                            url_filter)
 from hypewatch.session import materialize
 from hypewatch.sources.tables import table_path
@@ -135,3 +135,9 @@ def vector_codes(spark: SparkSession, root: str) -> DataFrame:
     lost = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
     return (coded.join(lost, F.col("label").eqNullSafe(F.col("of")))
             .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codes.digest(books)).alias("codebooks_sha256")))
+
+
+def verified_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates of every document by signatures, and which one of each group is kept."""
+    groups = minhash.near_duplicates(_table(spark, root, "documents")).drop("version")
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
