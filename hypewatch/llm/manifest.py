@@ -135,7 +135,8 @@ def prove(rows: DataFrame, part: str, key: str, leaf: str, fan_out: int = 2) ->
             # Leaves have climbed 2 * reach - 1 levels by now; only nodes on such levels are met again.
             reach *= 2
             met = F.expr(f"node.tree = -1 or node.level % {reach} = {reach - 1}")
-            nodes = materialize(_jump(nodes, nodes).where(met)) if reach < height + more else _jump(nodes, nodes).where(met)
+            # Near the root, many leaves meet at few nodes. Written, such a table is known to be small and is sent to all tasks.
+            nodes = materialize(_jump(nodes, nodes).where(met))
             front = _jump(materialize(front), nodes)
     subroots = materialize(tops.select(F.col("below").alias("tree"), F.col("digest").alias("subroot")))
     return front.join(subroots, "tree").select("row", "subroot", F.lit(root).alias("root"), F.col("path").alias("proof"))
