@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from hypewatch.session import materialize
 
-NO_PATH = F.array().cast("array<struct<before: binary, after: binary>>")
+
+def no_path() -> Column:
+    return F.array().cast("array<struct<before: binary, after: binary>>")
 
 
 def sha256(*texts: Column) -> Column:
@@ -97,7 +99,7 @@ def _jump(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     further = nodes.select("node", F.col("path").alias("more"), F.col("up").alias("next"))
     kept = [c for c in rows.columns if c not in ("path", "up")]
     return (rows.join(further.withColumnRenamed("node", "reached"), F.col("up") == F.col("reached"), "left")
-            .select(*kept, F.concat("path", F.coalesce("more", NO_PATH)).alias("path"), F.col("next").alias("up")))
+            .select(*kept, F.concat("path", F.coalesce("more", no_path())).alias("path"), F.col("next").alias("up")))
 
 
 def prove(rows: DataFrame, part: str, key: str, leaf: str, fan_out: int = 2) -> DataFrame:
@@ -113,7 +115,7 @@ def prove(rows: DataFrame, part: str, key: str, leaf: str, fan_out: int = 2) ->
     leaves = materialize(rows.select(F.col(part).alias("part"), F.col(key).alias("key"), F.col(leaf).alias("digest"),
                                      F.struct("*").alias("row")))
     if leaves.isEmpty():
-        return leaves.select("row", F.col("digest").alias("subroot"), F.col("digest").alias("root"), NO_PATH.alias("proof"))
+        return leaves.select("row", F.col("digest").alias("subroot"), F.col("digest").alias("root"), no_path().alias("proof"))
     leaves = materialize(_place(leaves))
     links, roots, height = _grow(leaves, fan_out)
     parts = leaves.where("at = 0").select("part", F.col("tree").alias("key")).join(roots, F.col("key") == F.col("tree"))
@@ -127,7 +129,7 @@ def prove(rows: DataFrame, part: str, key: str, leaf: str, fan_out: int = 2) ->
         above = above.join(entry, F.col("node") == F.col("name"), "left").select(F.coalesce("entry", "node").alias("node"), "up", "path")
         links = above if links is None else links.union(above)
     name = F.struct("tree", F.lit(0).alias("level"), "at")
-    front = leaves.select("row", "tree", NO_PATH.alias("path"), name.alias("up"))
+    front = leaves.select("row", "tree", no_path().alias("path"), name.alias("up"))
     if links is not None:
         nodes, reach = materialize(links), 1
         front = _jump(front, nodes)

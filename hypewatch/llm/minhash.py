@@ -227,8 +227,8 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 85, bands: in
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.hash("text").alias("version"), "text")
     known = materialize(texts.mapInArrow(lambda b: _sign(b, size, bands), f"doc_id {kind}, version int, digest bigint, n bigint, bands array<bigint>"))
-    classes = materialize(known.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "version", "n", "bands")).alias("one"))
-                          .select("digest", "one.*"))
+    classes = materialize(known.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "version", "n", "bands")).alias("one"),
+                                                                       F.min("doc_id").alias("smallest")).select("digest", "smallest", "one.*"))
     banded = classes.select("digest", "n", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("digest").alias("least"), F.count("*").alias("documents")).where("documents > 1")
     members = materialize(banded.join(shared.drop("documents"), "band"))
@@ -248,9 +248,9 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 85, bands: in
 
     found = links(_with_smallest(members))
     found = found.union(links(_between_groups(members, connected_components(found))))
-    named = (classes.select("digest", "doc_id").join(connected_components(found), F.col("digest") == F.col("node"), "left")
+    named = (classes.select("digest", "smallest").join(connected_components(found), F.col("digest") == F.col("node"), "left")
              .withColumn("root", F.coalesce("root", "digest")))
-    least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    least = named.groupBy("root").agg(F.min("smallest").alias("component_id"))
     named = named.join(least, "root").select("digest", "component_id")
     return (known.join(named, "digest", "left")
             .select("doc_id", "version", F.col("n").alias("n_shingles"),
