@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypewatch.operators import panel as P
+from hypewatch.operators.asof import latest_known
 from hypewatch.operators.quality import export_differences
 from hypewatch.plans import study
 from hypewatch.plans.study import table
@@ -225,3 +226,15 @@ def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(~observed).alias("n_missing"),
         F.count_if(F.col("value") < 0).alias("n_negative"),
         F.count_if(F.col("value") > 0).alias("n_positive"))
+
+
+def latest_known_price_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Every day of the transactions with the latest price known by then, and how old it is.
+
+    A day without a price of its own is so not lost to the models. No price is taken
+    from a later day.
+    """
+    prices = (table(spark, root, "price_daily").where(F.col("avg_24h").isNotNull())
+              .groupBy("day").agg(F.avg("avg_24h").alias("price")))
+    known = latest_known(table(spark, root, "tx_daily").where(F.col("day").isNotNull()), prices)
+    return known.select("day", "fact.price", F.col("fact.day").alias("price_day"), F.datediff("day", "fact.day").alias("days_old"))

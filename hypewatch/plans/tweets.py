@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypewatch.functions.dates import created_instant, utc_day
-from hypewatch.functions.text import has_hashtag
+from hypewatch.functions.text import has_hashtag, retweeted_account
 from hypewatch.operators import quality, rankings, sketches
 from hypewatch.operators.counting import fill_days
 from hypewatch.operators.tweets import (
@@ -241,8 +241,7 @@ def retweeted_accounts(spark: SparkSession, root: str) -> DataFrame:
     Freshly streamed tweets carry no retweet counts, so the retweets themselves
     (text starting with ``RT @name:``) are counted, each id once.
     """
-    account = F.lower(F.regexp_extract("text", r"^RT @([A-Za-z0-9_]+):", 1))
-    return (usable_tweets(_lines(spark, root)).withColumn("account", account).filter(F.col("account") != "")
+    return (usable_tweets(_lines(spark, root)).withColumn("account", retweeted_account(F.col("text"))).filter(F.col("account").isNotNull())
             .groupBy("account")
             .agg(F.count_distinct("id").alias("n_retweets"), F.count_distinct("user_id").alias("n_users"),
                  F.min("created_at").alias("first_created"), F.max("created_at").alias("last_created")))
