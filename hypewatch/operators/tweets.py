@@ -107,15 +107,20 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "batch", "line_no", "landed_at", "reason", "value"))
 
 
-def deleted_ids(lines: DataFrame) -> DataFrame:
-    """Column ``id``: every tweet that a delete notice among the lines names, once.
+def delete_notices(lines: DataFrame) -> DataFrame:
+    """The lines that are delete notices, with the ``id`` of the tweet that each names.
 
     A notice is a JSON object with an integer at ``delete.status.id``.
     """
     value = F.col("value")
-    notices = lines.filter(value.contains('"delete"')).select("value", F.from_json(value, DELETE_NOTICE, JSON_OPTIONS).alias("_j"))
-    return (notices.filter(is_json_object(value, F.col("_j"))).select(F.col("_j.delete.status.id").alias("id"))
-            .filter(F.col("id").isNotNull()).distinct())
+    notices = lines.filter(value.contains('"delete"')).withColumn("_j", F.from_json(value, DELETE_NOTICE, JSON_OPTIONS))
+    return (notices.filter(is_json_object(value, F.col("_j"))).withColumn("id", F.col("_j.delete.status.id")).drop("_j")
+            .filter(F.col("id").isNotNull()))
+
+
+def deleted_ids(lines: DataFrame) -> DataFrame:
+    """Column ``id``: every tweet that a delete notice among the lines names, once."""
+    return delete_notices(lines).select("id").distinct()
 
 
 def usable_tweets(lines: DataFrame) -> DataFrame:

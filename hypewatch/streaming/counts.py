@@ -9,7 +9,7 @@ from hypewatch.functions.dates import utc_day
 from hypewatch.operators.rankings import rank_top
 from hypewatch.operators.tweets import read_tweet_fields, tweet_objects, usable_tweets
 from hypewatch.streaming.sources import (
-    GROUPED_FILES, landed_batches, latest_epoch, latest_per_key, read_log, run_to_end, write_epoch,
+    GROUPED_FILES, landed_batches, latest_epoch, latest_per_key, newest_watermark, read_log, read_snapshot, run_to_end, write_epoch,
 )
 
 DAY_COUNTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType())])
@@ -34,8 +34,8 @@ def stream_tweets_per_day(spark: SparkSession, landing: str, output: str, checkp
     The watermark trails the latest creation instant of earlier triggers by
     ``lateness``; a line whose day ended at or before the watermark is
     dropped, and a day's state is evicted once the watermark passes its end.
-    Each trigger writes the days it changed (update mode) to its own epoch
-    folder; the result is the newest row per day. A day whose window the
+    Each trigger puts the days it changed (update mode) in their place in the counts of
+    the trigger before and writes all days to its own epoch folder; the newest one is the result. A day whose window the
     watermark has passed can no longer change; at the end of each call such days are
     added to the table ``closed``, each once. Window state lives in the checkpoint, so a
     restart resumes the counts.
@@ -47,21 +47,16 @@ def stream_tweets_per_day(spark: SparkSession, landing: str, output: str, checkp
               .groupBy(F.window("created_at", "1 day")).agg(F.count(F.lit(1)).alias("n")))
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch.select(utc_day(F.col("window.start")).alias("day"), "n"), output, epoch_id)
-
-    # With several stateful operators allowed, Spark tests late rows against the watermark of
-    # one trigger earlier. This query has a single one, so the newest watermark holds.
-    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
+        changed = batch.select(utc_day(F.col("window.start")).alias("day"), "n")
+        earlier = read_snapshot(spark, output, DAY_COUNTS, epoch_id - 1)
+        write_epoch(earlier.join(changed, "day", "left_anti").union(changed).coalesce(1), output, epoch_id)
+
+    with newest_watermark(spark):
         query = (counts.writeStream.outputMode("update").foreachBatch(emit)
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True)
                  .queryName("tweets_per_day").start())
         run_to_end(query)
-    finally:
-        spark.conf.set(setting, before)
-    result = latest_per_key(spark, output, DAY_COUNTS, ["day"]).select("day", "n")
+    result = latest_epoch(spark, output, DAY_COUNTS).select("day", "n")
     if closed and query.lastProgress:
         _close_days(spark, result, closed, query.lastProgress["eventTime"].get("watermark"))
     return result
