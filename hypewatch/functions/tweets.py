@@ -6,24 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hypewatch.schemas import CORRUPT_COLUMN, RAW_TWEET
+from hypewatch.schemas import RAW_TWEET
 
-# Options of the JSON parse. A record with a field of an unexpected type keeps
-# its other fields (partial results) and is also copied to the corrupt column.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+# A record with a field of an unexpected type keeps its other fields.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
-def parse_tweet(value: Column, keys: Collection[str] | None = None) -> Column:
-    """Struct of the raw tweet fields of a line (see ``schemas.RAW_TWEET``).
+def parse_line(value: Column, schema: T.StructType = RAW_TWEET, keys: Collection[str] | None = None) -> Column:
+    """The JSON values of a line as an array of structs; see ``only_object``.
 
-    With ``keys``, only these top-level keys are parsed; the others are NULL.
+    A parser of single values stops after the first one, whatever follows. In brackets, the
+    line is read to its end: text after the first value makes it NULL, and more values
+    make it longer. With ``keys``, only these top-level keys are parsed.
     """
-    if keys is None:
-        return F.from_json(value, RAW_TWEET, JSON_OPTIONS)
-    wanted = {*keys, CORRUPT_COLUMN}
-    parsed = F.from_json(value, T.StructType([f for f in RAW_TWEET if f.name in wanted]), JSON_OPTIONS)
-    fields = [(parsed[f.name] if f.name in wanted else F.lit(None).cast(f.dataType)).alias(f.name) for f in RAW_TWEET]
-    return F.when(parsed.isNotNull(), F.struct(*fields))
+    fields = [f for f in schema if keys is None or f.name in keys]
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(T.StructType(fields)), JSON_OPTIONS)
+
+
+def only_object(value: Column, parsed: Column) -> Column:
+    """The struct of a line that is exactly one JSON object, else NULL."""
+    return F.when((F.size(parsed) == 1) & value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$"), parsed[0])
 
 
 def is_blank(value: Column) -> Column:
@@ -31,23 +33,6 @@ def is_blank(value: Column) -> Column:
     return value.rlike(r"^\s*$")
 
 
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """The line is one complete JSON object.
-
-    The parser stops after the first complete value. In brackets, a line with more
-    than one value, or with text after it, is no array of one element. A record that
-    parsed with a type mismatch is still an object when its keys can be listed; the
-    strict Variant parse keeps single quotes out there too.
-    """
-    return (
-        parsed.isNotNull()
-        & value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$")
-        & (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1)
-        & (parsed[CORRUPT_COLUMN].isNull()
-           | (F.json_object_keys(value).isNotNull() & F.try_parse_json(value).isNotNull()))
-    )
-
-
 def has_key(value: Column, *keys: str) -> Column:
     """The object has one of these top-level keys, whatever its value.
 

@@ -40,25 +40,18 @@ def with_calendar(df: DataFrame, day: str = "day", week_rule: str = "yday") -> D
             .withColumn("week", study_week(F.col(day), week_rule)))
 
 
-def coerce_columns(df: DataFrame, types: dict) -> DataFrame:
-    """Convert text columns to ``date``, ``double`` or ``int``; failures become NULL.
+def coerce_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Convert text columns to the given types; what does not fit becomes NULL.
 
-    Integers are taken by truncating the number toward zero (``"2.9"`` gives
-    2); dates must be ``yyyy-MM-dd``. Other columns are left as they are.
+    Dates must be ``yyyy-MM-dd``. An ``int`` is taken by truncating the number toward
+    zero (``"2.9"`` gives 2). Other columns are left as they are.
     """
-    out = df
-    for name, kind in types.items():
-        c = F.trim(F.col(name).cast("string"))
+    def convert(text, kind):
         if kind == "date":
-            value = F.try_to_date(c, "yyyy-MM-dd")
-        elif kind == "double":
-            value = c.try_cast("double")
-        elif kind == "int":
-            value = c.try_cast("double").try_cast("int")
-        else:
-            raise ValueError(f"unknown type {kind!r} for {name}")
-        out = out.withColumn(name, value)
-    return out
+            return F.try_to_date(text, "yyyy-MM-dd")
+        return text.try_cast("double").try_cast("int") if kind == "int" else text.try_cast(kind)
+
+    return df.withColumns({name: convert(F.trim(F.col(name).cast("string")), kind) for name, kind in types.items()})
 
 
 def expand_weeks(weeks: DataFrame, start: str = "week_start") -> DataFrame:
@@ -172,15 +165,3 @@ def newest_first(df: DataFrame) -> DataFrame:
 def latest_rows(panel: DataFrame, n: int = 6) -> DataFrame:
     """The ``n`` newest panel rows (a preview; the limit is the feature)."""
     return panel.orderBy(F.col("day").desc_nulls_last(), F.col("price").desc_nulls_last()).limit(n)
-
-
-def series_slice(panel: DataFrame, col: str, start=None, end=None, keep_null: bool = True) -> DataFrame:
-    """``(series, day, value)`` points of one measure over a period."""
-    rows = panel
-    if start is not None:
-        rows = rows.filter(F.col("day") >= F.lit(start).cast("date"))
-    if end is not None:
-        rows = rows.filter(F.col("day") <= F.lit(end).cast("date"))
-    if not keep_null:
-        rows = rows.filter(F.col(col).isNotNull())
-    return rows.select(F.lit(col).alias("series"), "day", F.col(col).cast("double").alias("value"))

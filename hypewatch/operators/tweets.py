@@ -7,16 +7,18 @@ kept is decided by Catalyst's column pruning.
 """
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hypewatch.functions.dates import created_instant
 from hypewatch.functions.text import has_hashtag
-from hypewatch.functions.tweets import JSON_OPTIONS, has_key, is_blank, is_json_object, number_at, parse_tweet, text_field
-from hypewatch.schemas import CORRUPT_COLUMN
+from hypewatch.functions.tweets import has_key, is_blank, number_at, only_object, parse_line, text_field
+from hypewatch.schemas import RAW_TWEET
 
-DELETE_NOTICE = f"delete struct<status: struct<id: bigint>>, {CORRUPT_COLUMN} string"
+DELETE_NOTICE = T.StructType().add("delete", T.StructType().add("status", T.StructType().add("id", T.LongType())))
 ARCHIVE_COLUMNS = ["id", "message", "date", "user_id", "user", "followers"]
 
 # Quarantine reasons, in the order they are checked.
@@ -41,37 +43,32 @@ def read_tweet_fields(lines: DataFrame, value: str = "value", keys: Collection[s
     """
     v = F.col(value)
     keep = list(lines.columns)
-    parsed = lines.select(*keep, parse_tweet(v, keys).alias("_j"))
-    # The object check reads the parse twice, so it gets a projection of its
-    # own instead of being inlined next to the parse.
-    checked = parsed.select(
-        *keep, "_j",
-        F.coalesce(is_json_object(v, F.col("_j")), F.lit(False)).alias("_obj"),
-        is_blank(v).alias("_blank"))
+    parsed = lines.select(*keep, parse_line(v, keys=keys).alias("_j"))
     # One-row generator: a barrier that filters on the fields cannot cross.
-    barrier = checked.select(*keep, F.inline(F.array(F.struct(
-        F.col("_j").alias("_pj"), F.col("_obj").alias("_po"), F.col("_blank").alias("_pb")))))
-    j, obj = F.col("_pj"), F.col("_po")
+    barrier = parsed.select(*keep, F.inline(F.array(F.struct(only_object(v, F.col("_j")).alias("_pj"), is_blank(v).alias("_pb")))))
+    j, obj = F.col("_pj"), F.col("_pj").isNotNull()
 
-    def field(c: Column) -> Column:
-        return F.when(obj, c)
+    def get(*path: str) -> Column:
+        if keys is not None and path[0] not in keys:
+            return F.lit(None).cast(reduce(lambda kind, name: kind[name].dataType, path, RAW_TWEET))
+        return reduce(lambda c, name: c[name], path, j)
 
     # Fields are derived above the generator, so a job computes only the
     # fields it uses.
-    created_text = field(text_field(j["created_at"], v, "$.created_at"))
+    created_text = text_field(get("created_at"), v, "$.created_at")
     return barrier.select(
         *keep,
         F.col("_pb").alias("is_blank"),
         obj.alias("is_object"),
-        field(j["id"]).alias("id"),
-        field(text_field(j["text"], v, "$.text")).alias("text"),
+        get("id").alias("id"),
+        text_field(get("text"), v, "$.text").alias("text"),
         created_text.alias("created_text"),
-        field(j["retweet_count"]).alias("retweet_count"),
-        field(j["user"]["id"]).alias("user_id"),
-        field(text_field(j["user"]["name"], v, "$.user.name")).alias("user_name"),
-        field(text_field(j["user"]["screen_name"], v, "$.user.screen_name")).alias("screen_name"),
-        field(j["user"]["followers_count"]).alias("followers"),
-        field(j["geo"]["coordinates"]).alias("coordinates"),
+        get("retweet_count").alias("retweet_count"),
+        get("user", "id").alias("user_id"),
+        text_field(get("user", "name"), v, "$.user.name").alias("user_name"),
+        text_field(get("user", "screen_name"), v, "$.user.screen_name").alias("screen_name"),
+        get("user", "followers_count").alias("followers"),
+        get("geo", "coordinates").alias("coordinates"),
         (obj & has_key(v, "delete", "limit")).alias("is_notice"),
         created_instant(created_text).alias("created_at"),
     )
@@ -113,8 +110,8 @@ def delete_notices(lines: DataFrame) -> DataFrame:
     A notice is a JSON object with an integer at ``delete.status.id``.
     """
     value = F.col("value")
-    notices = lines.filter(value.contains('"delete"')).withColumn("_j", F.from_json(value, DELETE_NOTICE, JSON_OPTIONS))
-    return (notices.filter(is_json_object(value, F.col("_j"))).withColumn("id", F.col("_j.delete.status.id")).drop("_j")
+    notices = lines.filter(value.contains('"delete"')).withColumn("_j", parse_line(value, DELETE_NOTICE))
+    return (notices.withColumn("id", only_object(value, F.col("_j"))["delete"]["status"]["id"]).drop("_j")
             .filter(F.col("id").isNotNull()))
 
 
@@ -195,19 +192,14 @@ def tweet_details(fields: DataFrame) -> DataFrame:
 
 
 def query_tweets(spark, tweets: DataFrame, sql: str, **params) -> DataFrame:
-    """Run SQL over ``tweets`` exposed as the view ``tweets``; values are bound.
+    """Run SQL over ``tweets``, which the statement calls ``{tweets}``; values are bound.
 
     Named parameters (``:name`` in the text) are passed as arguments and are
     never pasted into the statement.
     """
-    tweets.createOrReplaceTempView("tweets")
-    return spark.sql(sql, args=params or None)
+    return spark.sql(sql, args=params or None, tweets=tweets)
 
 
 def union_batches(batches) -> DataFrame:
-    """Bag union of several batches by column name; duplicates stay."""
-    batches = list(batches)
-    out = batches[0]
-    for b in batches[1:]:
-        out = out.unionByName(b)
-    return out
+    """Bag union of several batches by column name; duplicates stay, and a column that a batch lacks is NULL there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)

@@ -10,16 +10,19 @@ instead adds a new committed version). Run from the command line with::
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hypewatch.functions.dates import archive_day
 from hypewatch.operators.counting import news_per_day, press_per_day, raw_tweets_per_day
 from hypewatch.operators.panel import expand_weeks
 from hypewatch.operators.rankings import top_by_count
-from hypewatch.operators.tweets import classify_lines, consolidate_lines, deleted_ids
+from hypewatch.operators.tweets import (
+    classify_lines, consolidate_lines, deleted_ids, filter_user, flatten_to_archive, query_tweets, union_batches,
+)
 from hypewatch.plans import models, panel, refresh, series, study, tweets
 from hypewatch.plans.panel import parse_trend_lines
+from hypewatch.session import materialize
 from hypewatch.sources import writers
 from hypewatch.sources.text import read_lines, read_trend_reports, read_tweet_json
 from hypewatch.streaming import archive as versions
@@ -28,14 +31,20 @@ from hypewatch.streaming import archive as versions
 def _landed_lines(spark: SparkSession, paths) -> DataFrame:
     """Raw batch files as lines with a line id, batch name and position.
 
-    ``line_id`` is unique and increases within a file; ``batch`` is the
-    file path; ``landed_at`` is the file's modification time.
+    ``line_id`` is unique and increases within a file. ``batch`` numbers the files in the
+    order of their names, and ``line_no`` is the place of a line in its batch, from 1.
+    ``landed_at`` is the file's modification time.
     """
-    lines = spark.read.text(paths).select(
-        "value", F.col("_metadata.file_path").alias("batch_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"))
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.lit(None).cast("int").alias("batch"),
-                        F.lit(None).cast("int").alias("line_no"), "landed_at", "value", "batch_file")
+    lines = materialize(spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("batch_file"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.monotonically_increasing_id().alias("line_id")))
+    # A large file is read in blocks; a table with a row for each of them tells how many lines come before.
+    blocks = lines.groupBy("batch_file", "start").agg(F.min("line_id").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("batch_file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select("batch_file", "start", F.dense_rank().over(Window.orderBy("batch_file")).alias("batch"),
+                           (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, ["batch_file", "start"]).select(
+        "line_id", "batch", (F.col("line_id") + F.col("shift")).cast("int").alias("line_no"), "landed_at", "value", "batch_file")
 
 
 def run_news_daily_counts(spark, inputs, output):
@@ -59,15 +68,23 @@ def run_consolidate_tweet_batches(spark, inputs, output):
 
 
 def run_tweet_line_quarantine(spark, inputs, quarantine, archive):
-    """Raw batch files -> quarantine table of bad lines, and an archive of usable lines."""
-    lines = _landed_lines(spark, inputs)
-    classified = classify_lines(lines)
+    """Raw batch files -> quarantine table of bad lines, and an archive of usable lines.
+
+    The lines are parsed once; both outputs come from the stored result.
+    """
+    classified = materialize(classify_lines(_landed_lines(spark, inputs)))
     (classified.filter(F.col("reason").isNotNull())
-     .select("batch_file", "landed_at", "reason", "value").write.parquet(quarantine))
-    usable = classified.filter(F.col("reason").isNull())
-    writers.write_json_lines(usable.select(
-        "id", F.col("text").alias("message"), F.col("created_text").alias("date"), "user_id",
-        F.col("user_name").alias("user"), "followers"), archive)
+     .select("line_id", "batch", "line_no", "batch_file", "landed_at", "reason", "value").write.parquet(quarantine))
+    writers.write_json_lines(flatten_to_archive(classified.filter(F.col("reason").isNull())), archive)
+
+
+def run_query_tweets(spark, archives, output, sql):
+    """Flat archives (JSON lines) -> the rows of an SQL statement over all their tweets, as a Parquet table.
+
+    The statement calls them ``{tweets}``, as in ``SELECT user, count(*) n FROM {tweets} GROUP BY user``.
+    """
+    paths = [archives] if isinstance(archives, str) else archives
+    query_tweets(spark, union_batches(read_tweet_json(spark, path) for path in paths), sql).write.parquet(output)
 
 
 def run_top_users_ranking(spark, archive, output, k=5):
@@ -93,7 +110,7 @@ def run_all_user_daily_counts(spark, archive, output):
 
 def run_user_daily_tweet_counts(spark, archive, output, name=study.TRACKED_USER):
     """Flat archive -> ``yyyy-MM-dd, n`` lines of one display name, in day order."""
-    rows = _archive_days(spark, archive).filter(F.col("user") == F.lit(name))
+    rows = filter_user(_archive_days(spark, archive), name)
     counts = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
     writers.write_day_values(counts, output, value="n")
 
@@ -173,6 +190,7 @@ JOBS = {
     "raw-tweet-daily-counts": (run_raw_tweet_daily_counts, ["input", "output"]),
     "consolidate-tweet-batches": (run_consolidate_tweet_batches, ["input", "output"]),
     "tweet-line-quarantine": (run_tweet_line_quarantine, ["input", "quarantine", "archive"]),
+    "query-tweets": (run_query_tweets, ["input", "output", "sql"]),
     "top-users-ranking": (run_top_users_ranking, ["input", "output"]),
     "top-user-daily-series": (run_top_user_daily_series, ["input", "output"]),
     "all-user-daily-counts": (run_all_user_daily_counts, ["input", "output"]),
@@ -195,11 +213,12 @@ def main(argv=None) -> None:
     parser.add_argument("--output", help="new output folder")
     parser.add_argument("--quarantine", help="quarantine table folder (tweet-line-quarantine)")
     parser.add_argument("--archive", help="archive folder (tweet-line-quarantine)")
+    parser.add_argument("--sql", help="statement over {tweets} (query-tweets)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"hypewatch {args.job}").getOrCreate()
     fn, params = JOBS[args.job]
     single = args.input[0] if len(args.input) == 1 else args.input
-    values = {"input": single, "output": args.output, "quarantine": args.quarantine, "archive": args.archive}
+    values = {"input": single, "output": args.output, "quarantine": args.quarantine, "archive": args.archive, "sql": args.sql}
     fn(spark, *[values[p] for p in params])
 
 

@@ -8,7 +8,7 @@ from hypewatch.functions.text import has_hashtag, retweeted_account
 from hypewatch.operators import quality, rankings, sketches
 from hypewatch.operators.counting import fill_days
 from hypewatch.operators.tweets import (
-    classify_lines, consolidate_lines, deleted_ids, hashtag_lines, quarantined_lines,
+    classify_lines, consolidate_lines, deleted_ids, filter_user, hashtag_lines, quarantined_lines,
     read_tweet_fields, tweet_details as details_of, tweet_objects, usable_tweets,
 )
 from hypewatch.plans import study
@@ -114,7 +114,7 @@ def user_timestamp_counts(spark: SparkSession, root: str, name: str = study.TRAC
 
 def user_daily_tweet_counts(spark: SparkSession, root: str, name: str = study.TRACKED_USER) -> DataFrame:
     """Daily rows of one display name (NULL day when the text is not a date)."""
-    rows = archive_with_day(spark, root).filter(F.col("user") == F.lit(name))
+    rows = filter_user(archive_with_day(spark, root), name)
     return (rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit(name).alias("user"), "day", "n"))
 

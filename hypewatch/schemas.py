@@ -61,9 +61,6 @@ TABLES = {
     "price_daily": PRICE_DAILY,
 }
 
-# Name of the column that receives a line the JSON parser cannot read.
-CORRUPT_COLUMN = "_corrupt_record"
-
 # The fields of a raw tweet line that any job reads. Types follow the public
 # tweet JSON format; a field of another type parses as NULL on its own.
 RAW_TWEET = T.StructType([
@@ -80,7 +77,6 @@ RAW_TWEET = T.StructType([
     T.StructField("geo", T.StructType([
         T.StructField("coordinates", T.ArrayType(T.DoubleType())),
     ])),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
 # The daily panel: one row per spine day, fifteen columns.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hypewatch.operators.panel import coerce_columns
 from hypewatch.schemas import TWEET_ARCHIVE
 
 # A count pair as the counting jobs write it: "(2016-07-27,12)". The NULL-day
@@ -27,17 +28,15 @@ def read_series_csv(spark: SparkSession, path, columns) -> DataFrame:
     ``columns`` lists ``(name, type)``, or ``(name, type, header)`` where the file
     calls the column otherwise. Columns are found by their trimmed header, in any
     order; one that the file lacks is an error. Cells are read as text, trimmed and
-    converted with ``try_cast``: a blank or malformed cell becomes NULL instead of
+    converted one by one: a blank or malformed cell becomes NULL instead of
     failing or nulling its neighbours.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
            .option("mode", "PERMISSIVE").csv(path))
     found = {c.strip(): c for c in raw.columns}
-    return raw.select(*[
-        F.nullif(F.trim(F.col(f"`{found[(*header, name)[0]]}`")), F.lit("")).try_cast(dtype).alias(name)
-        for name, dtype, *header in columns
-    ])
+    cells = raw.select(*[F.nullif(F.trim(F.col(f"`{found[(*header, name)[0]]}`")), F.lit("")).alias(name) for name, _, *header in columns])
+    return coerce_columns(cells, {name: dtype for name, dtype, *_ in columns})
 
 
 def read_pairs(spark: SparkSession, paths) -> DataFrame:
@@ -53,6 +52,14 @@ def read_pairs(spark: SparkSession, paths) -> DataFrame:
             .filter(F.col("day").isNotNull() & F.col("n").isNotNull()))
 
 
+def read_per_user(spark: SparkSession, path: str) -> DataFrame:
+    """``user, day, n`` from the folders of ``writers.write_per_user``."""
+    lines = spark.read.schema("value string, named boolean, user string").text(path)
+    cells = F.split("value", ", ")
+    return lines.select(F.when(F.col("named"), F.coalesce("user", F.lit(""))).alias("user"),
+                        F.try_to_date(cells[0], "yyyy-MM-dd").alias("day"), cells[1].try_cast("bigint").alias("n"))
+
+
 def read_trend_reports(spark: SparkSession, paths) -> DataFrame:
     """Lines of search-interest report files: ``report, line_no, value``.
 

@@ -7,6 +7,8 @@ mode), so a finished output is never replaced by accident.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hypewatch.operators.panel import newest_first
+
 
 def _day_text(day) -> F.Column:
     return F.date_format(day, "yyyy-MM-dd")
@@ -25,18 +27,19 @@ def write_day_values(series: DataFrame, path: str, day: str = "day", value: str
 
 
 def write_per_user(series: DataFrame, path: str, user: str = "user", day: str = "day", n: str = "n") -> None:
-    """One output folder per user (``user=<name>``) of ``yyyy-MM-dd, n`` lines.
+    """One output folder per user (``named=true/user=<name>``) of ``yyyy-MM-dd, n`` lines.
 
     Partition values are escaped by Spark, so names with ``/``, quotes or
-    non-ASCII letters are kept intact and read back unchanged. Lines within a
+    non-ASCII letters are kept intact. Spark gives an empty name and NULL the same folder, so
+    rows without a user lie under ``named=false``; ``read_per_user`` tells them apart. Lines within a
     user are in day order; the NULL-day bucket is written with an empty day.
     """
     line = F.concat_ws(", ", F.coalesce(_day_text(F.col(day)), F.lit("")), F.col(n).cast("string"))
-    (series.select(F.col(user).alias("user"), F.col(day).alias("_day"), line.alias("value"))
+    (series.select(F.col(user).isNotNull().alias("named"), F.col(user).alias("user"), F.col(day).alias("_day"), line.alias("value"))
      .repartition("user")
-     .sortWithinPartitions("user", F.col("_day").asc_nulls_last())
+     .sortWithinPartitions("named", "user", F.col("_day").asc_nulls_last())
      .drop("_day")
-     .write.partitionBy("user").text(path))
+     .write.partitionBy("named", "user").text(path))
 
 
 def write_ranking(ranking: DataFrame, path: str, user: str = "user", n: str = "n", rank: str = "rank") -> None:
@@ -47,7 +50,7 @@ def write_ranking(ranking: DataFrame, path: str, user: str = "user", n: str = "n
 
 def write_panel_csv(panel: DataFrame, path: str) -> None:
     """Panel as CSV with header, no quotes, missing as ``NA``, newest day first."""
-    (panel.orderBy(F.col("day").desc_nulls_first())
+    (newest_first(panel)
      .write.option("header", True).option("nullValue", "NA").option("quote", "")
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hypewatch.operators.counting import news_per_day
 from hypewatch.operators.tweets import deleted_ids
 from hypewatch.plans import jobs, panel, refresh, tweets
-from hypewatch.sources.text import read_lines, read_pairs, read_tweet_json
+from hypewatch.sources.text import read_lines, read_pairs, read_per_user, read_tweet_json
 from hypewatch.streaming.archive import committed_versions, read_upserted
 
 
@@ -49,6 +49,44 @@ def test_trend_job_reads_first_section_only(spark, out_dir):
     assert len(lines) == 14
 
 
+def archive(folder):
+    # Made-up tweets of a flat archive; one author has an empty name.
+    day = "Thu Jul {:02d} 21:40:31 +0000 2016".format
+    rows = [("a", 7), ("a", 7), ("a", 8), ("b", 7), ("", 7), (None, 7)]
+    write_text(f"{folder}/part.json", [json.dumps({"id": i, "user": user, "date": day(d)}) for i, (user, d) in enumerate(rows)])
+    return folder
+
+
+def test_archive_jobs_write_rankings_and_series(spark, out_dir):
+    tweets_ = archive(f"{out_dir}/archive")
+    jobs.run_top_users_ranking(spark, tweets_, f"{out_dir}/top", k=2)
+    assert [r.value for r in read_lines(spark, f"{out_dir}/top").collect()][0] == "User: a Tweets: 3"
+    jobs.run_all_user_daily_counts(spark, tweets_, f"{out_dir}/all")
+    found = sorted((r.user, r.day.day, r.n) for r in read_per_user(spark, f"{out_dir}/all").collect())
+    assert found == [("", 7, 1), ("a", 7, 2), ("a", 8, 1), ("b", 7, 1)]
+    jobs.run_top_user_daily_series(spark, tweets_, f"{out_dir}/series", k=1)
+    assert {r.user for r in read_per_user(spark, f"{out_dir}/series").collect()} == {"a"}
+    jobs.run_user_daily_tweet_counts(spark, tweets_, f"{out_dir}/one", name="a")
+    assert [r.value for r in read_lines(spark, f"{out_dir}/one").collect()] == ["2016-07-07, 2", "2016-07-08, 1"]
+    jobs.run_query_tweets(spark, [tweets_, tweets_], f"{out_dir}/sql", "SELECT user, count(*) n FROM {tweets} WHERE user = 'a' GROUP BY user")
+    assert [tuple(r) for r in spark.read.parquet(f"{out_dir}/sql").collect()] == [("a", 6)]
+
+
+def test_dump_and_line_jobs(spark, out_dir):
+    write_text(f"{out_dir}/press/a.txt", ["31/01/2016", "text", "31/01/2016", "31/02/2016"])
+    jobs.run_press_daily_counts(spark, f"{out_dir}/press", f"{out_dir}/days")
+    assert sorted(r.value for r in read_lines(spark, f"{out_dir}/days").collect()) == ["(,2)", "(2016-01-31,2)"]
+    tweet = json.dumps({"created_at": "Thu Jul 07 21:40:31 +0000 2016", "id": 5, "text": "hi", "user": {"name": "A"}})
+    write_text(f"{out_dir}/in/b1.json", [tweet, "oops", tweet])
+    write_text(f"{out_dir}/in/b2.json", ["{}", tweet])
+    jobs.run_raw_tweet_daily_counts(spark, f"{out_dir}/in", f"{out_dir}/raw")
+    assert sorted(r.value for r in read_lines(spark, f"{out_dir}/raw").collect()) == ["(,2)", "(2016-07-07,3)"]
+    jobs.run_tweet_line_quarantine(spark, f"{out_dir}/in", f"{out_dir}/bad", f"{out_dir}/good")
+    bad = spark.read.parquet(f"{out_dir}/bad").collect()
+    assert sorted((r.batch, r.line_no, r.reason, r.value) for r in bad) == [(1, 2, "not_json", "oops"), (2, 1, "no_id", "{}")]
+    assert len({r.line_id for r in bad}) == 2 and read_tweet_json(spark, f"{out_dir}/good").count() == 3
+
+
 def panel_rows(spark, root):
     tx = spark.read.parquet(f"{root}/tx_daily.parquet")
     price = spark.read.parquet(f"{root}/price_daily.parquet").groupBy("day").count()

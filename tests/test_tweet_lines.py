@@ -85,7 +85,7 @@ def test_sql_over_tweets_binds_values(spark):
     from hypewatch.operators.tweets import query_tweets
     # Made-up display names; one carries an apostrophe.
     tweets = spark.createDataFrame([(1, "O'Hara"), (2, "O'Hara"), (3, "Smith")], "id long, user string")
-    out = query_tweets(spark, tweets, "SELECT t.user, COUNT(*) AS n FROM tweets t WHERE t.user = :name GROUP BY t.user",
+    out = query_tweets(spark, tweets, "SELECT t.user, COUNT(*) AS n FROM {tweets} t WHERE t.user = :name GROUP BY t.user",
                        name="O'Hara")
     assert [tuple(r) for r in out.collect()] == [("O'Hara", 2)]
 

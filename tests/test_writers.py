@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hypewatch.sources.text import read_lines, read_pairs, read_series_csv, read_tweet_json
+from hypewatch.sources.text import read_lines, read_pairs, read_per_user, read_series_csv, read_tweet_json
 from hypewatch.sources.writers import (
     write_day_values, write_json_lines, write_pairs, write_panel_csv, write_per_user, write_ranking,
 )
@@ -61,6 +61,13 @@ def test_per_user_outputs_keep_odd_names(spark, out_dir):
     assert lines == ["2016-07-01, 1", "2016-07-02, 2"]
 
 
+def test_empty_name_and_no_name_stay_apart(spark, out_dir):
+    rows = [("", D(2016, 7, 1), 1), (None, D(2016, 7, 1), 2), ("12", None, 3), ("true", D(2016, 7, 2), 4)]
+    path = os.path.join(out_dir, "users")
+    write_per_user(spark.createDataFrame(rows, "user string, day date, n long"), path)
+    assert sorted(map(tuple, read_per_user(spark, path).collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_ranking_file(spark, out_dir):
     ranking = spark.createDataFrame([(2, "b", 5), (1, "a'x", 9)], "rank int, user string, n long")
     path = os.path.join(out_dir, "rank")
