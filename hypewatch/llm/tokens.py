@@ -7,6 +7,7 @@ counts for the section that holds its first byte.
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,6 +21,8 @@ from hypewatch.llm.hashing import flat, portions
 
 #: How byte-level BPE vocabularies of this kind cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern sees it. It makes one piece, but for a last blank before other text.
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
@@ -44,6 +47,21 @@ def encoder(ranks: bytes):
     return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
 
 
+def encode(encoding, text: str) -> list[int]:
+    """The tokens of a text, however long its runs of white space are.
+
+    The pattern would need a deeper stack with each blank of a run, so long runs are
+    cut out and encoded as the pieces that they are.
+    """
+    tokens, done = [], 0
+    for run in BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[done:run.start()])
+        tokens += encoding._encode_single_piece(text[run.start():end])
+        done = end
+    return tokens + encoding.encode_ordinary(text[done:])
+
+
 def _sections(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
     encoding, sizes = encoder(vocabulary.value)
     for batch in portions(batches, 1):
@@ -53,7 +71,7 @@ def _sections(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.Reco
         for i in range(len(batch)):
             raw = data[bounds[i]:bounds[i + 1]]
             opens = np.append(0, np.flatnonzero(raw == 10) + 1)
-            spans = sizes[encoding.encode_ordinary(texts[i].as_py())]
+            spans = sizes[encode(encoding, texts[i].as_py())]
             section = np.searchsorted(opens, np.cumsum(spans) - spans, side="right") - 1
             owner.append(np.full(len(opens), i))
             number.append(np.arange(len(opens)))
@@ -95,16 +113,16 @@ def _counts(batches: Iterator[pa.Array], vocabulary) -> Iterator[pa.Array]:
         fresh = coded.dictionary.to_pylist()
         for word in fresh:
             if word not in known:
-                known[word] = len(encoding.encode_ordinary(" " + word))
+                known[word] = len(encode(encoding, " " + word))
         sizes = np.array([known[word] for word in fresh], dtype=np.int64)[coded.indices.to_numpy()]
         ends = words.offsets.to_numpy() - words.offsets[0].as_py()
         total = np.append(0, np.cumsum(sizes))
         counts = total[ends[1:]] - total[ends[:-1]]
         # The first word of a text has no blank before it.
         first = [words[i].values[0].as_py() for i in range(len(simple))]
-        counts += np.array([len(encoding.encode_ordinary(w)) - known[w] for w in first], dtype=np.int64)
+        counts += np.array([len(encode(encoding, w)) - known[w] for w in first], dtype=np.int64)
         out[~whole] = counts
-        out[whole] = [len(encoding.encode_ordinary(t)) for t in texts.filter(pa.array(whole)).to_pylist()]
+        out[whole] = [len(encode(encoding, t)) for t in texts.filter(pa.array(whole)).to_pylist()]
         yield pa.array(out)
 
 

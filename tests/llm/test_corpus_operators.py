@@ -290,3 +290,18 @@ def test_section_tokens_add_up(spark, docs):
     counted = tokens.with_token_count(more, vocabulary)
     assert counted.columns == ["doc_id", "source", "n", "version", "row", "n_tokens"]
     assert {r["doc_id"]: r["n_tokens"] for r in counted.collect()} == whole
+
+
+def test_long_runs_of_white_space_are_counted(spark):
+    """Runs short enough for the encoder give its tokens; millions of blanks are counted as well."""
+    vocabulary = tokens.share_vocabulary(spark)
+    encoding, _ = tokens.encoder(vocabulary.value)
+    runs = [" " * 1500, "\t" * 1200, "\n" * 1001, " \n\u2003" * 500, "\x1c" * 1100, "\r\n" * 900 + " "]
+    for run in runs:
+        for text in (run, "a" + run, run + "b's", f"x {run}1{run}\n", f"it{run}'s {run}é"):
+            assert tokens.encode(encoding, text) == encoding.encode_ordinary(text)
+    texts = ["a" + blank * 3_000_000 + "b" for blank in (" ", "\t", "\n")]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    counted = {r["doc_id"]: r["n_tokens"] for r in tokens.with_token_count(df, vocabulary).collect()}
+    assert counted[0] == 3_000_001 and counted[1] == 3_000_002 and 1_500_000 <= counted[2] <= 1_500_003
+    assert tokens.section_tokens(df.where("doc_id < 2"), vocabulary).agg(F.sum("n_tokens")).first()[0] == counted[0] + counted[1]
