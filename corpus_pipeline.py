@@ -50,8 +50,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Deal the documents into batches of about the same number of tokens."""
-    return packing.pack(materialize(tokens.with_token_count(docs.select("doc_id", "source", "text"), tokens.share_vocabulary(spark))))
+    """Deal the documents into batches of about the same number of tokens.
+
+    Each row is a sequence to train on: the document with its text, its number of tokens,
+    and the bucket, shard and batch it belongs to. Columns of these names are replaced.
+    """
+    added = ["n_tokens", "bucket", "shard", "batch", "padding"]
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added]).alias("document")
+    counted = tokens.with_token_count(docs.select("doc_id", document, "text"), tokens.share_vocabulary(spark))
+    return packing.pack(materialize(counted)).select("document.*", *added)
 
 
 STAGES = [

@@ -62,7 +62,11 @@ def test_repeated_passages_count_in_words(spark):
 
 
 def test_all_stages_run_on_full_and_empty_tables(spark, root, tmp_path):
-    assert corpus_pipeline.run(spark, root).where("padding < 0").count() == 0
+    packed = corpus_pipeline.run(spark, root)
+    assert packed.where("padding < 0").count() == 0
+    rows = {r["doc_id"]: r for r in packed.collect()}
+    assert 200 not in rows and rows[201]["text"] == words(300, 90) + "1" and rows[205]["text"] == words(302, 20_000)
+    assert rows[201]["lang"] is None and rows[201]["score"] == "score" and rows[201]["n_tokens"] > 90
     for name in ("documents", "labels"):
         spark.read.parquet(f"{root}/{name}.parquet").where("false").write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
