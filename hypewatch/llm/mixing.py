@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hypewatch.session import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -49,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), max_c
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int = 3, seed: int = 7,
-        shards: int = 64) -> DataFrame:
+        shards: int = 64, offsets: int = 64) -> DataFrame:
     """Add ``copies``, the times each row is taken, and source_size and target.
 
     ``docs`` has columns doc_id, source and size, and any others; they are kept,
@@ -62,24 +64,31 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int =
     The place of a row in its source is the number of rows in smaller cells of
     (source, size, shard), from a small table of counts, plus its rank in its
     own cell; so a source with most of the rows is spread over many tasks.
+
+    In a small source a single large document decides how near the words taken come to
+    the target. Of several random ``offsets``, each source uses the one that comes nearest.
+    What an offset takes follows from the table of counts alone.
     """
-    cell = ["_source", "size", "_shard"]
-    placed = (docs.drop("copies", "source_size", "target").withColumn("_source", F.struct(F.col("source").isNull().alias("n"), F.coalesce("source", F.lit("")).alias("s")))
-              .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards))))
-    cells = placed.groupBy(*cell).agg(F.count("*").alias("_rows"))
-    earlier = Window.partitionBy("_source").orderBy("size", "_shard").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    targets = source_targets(
-        cells.select(F.when(~F.col("_source.n"), F.col("_source.s")).alias("source"),
-                     (F.col("size") * F.col("_rows")).alias("size")), weights, max_copies)
-    targets = targets.select(F.struct(F.col("source").isNull().alias("n"), F.coalesce("source", F.lit("")).alias("s"))
-                             .alias("_source"), "source_size", "target")
-    cells = cells.join(targets, "_source").drop("_rows")
-    rank = F.row_number().over(Window.partitionBy(*cell).orderBy("doc_id"))
+    cell = ["of", "size", "shard"]
+    new = ["source_size", "target", "copies"]
+    of = F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))
+    placed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in new]).alias("row"), of.alias("of"), "size", "doc_id",
+                         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)).alias("shard"))
+    earlier = Window.partitionBy("of").orderBy("size", "shard").rowsBetween(Window.unboundedPreceding, -1)
+    cells = materialize(placed.groupBy(*cell).agg(F.count("*").alias("rows")).withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
+    targets = source_targets(cells.select(F.when(~F.col("of.none"), F.col("of.name")).alias("source"), (F.col("size") * F.col("rows")).alias("size")),
+                             weights, max_copies)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / float(1 << 20)
-    crossed = lambda place: F.floor(place * rate + offset)
-    return (placed.withColumn("_rank", rank).join(cells, cell)
-            .withColumn("copies", F.least(crossed(F.col("_before") + F.col("_rank"))
-                                          - crossed(F.col("_before") + F.col("_rank") - 1), F.ceil(rate)))
-            .drop("_source", "_shard", "_rank", "_before"))
+    targets = materialize(targets.select(of.alias("of"), "source_size", "target", rate.alias("rate")))
+
+    crossed = lambda place: F.floor(place * F.col("rate") + F.col("offset"))
+    tried = cells.join(targets, "of").withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(offsets)))).withColumn(
+        "offset", F.pmod(F.xxhash64(F.lit(seed), "of", "i"), F.lit(1 << 20)) / float(1 << 20))
+    taken = F.col("size") * (crossed(F.col("before") + F.col("rows")) - crossed(F.col("before")))
+    missed = tried.groupBy("of", "offset").agg(F.abs(F.sum(taken) - F.first("target")).alias("missed"))
+    chosen = materialize(missed.groupBy("of").agg(F.min_by("offset", F.struct("missed", "offset")).alias("offset")))
+
+    rank = F.row_number().over(Window.partitionBy(*cell).orderBy("doc_id"))
+    place = F.col("before") + F.col("rank")
+    return (placed.withColumn("rank", rank).join(cells, cell).join(targets.join(chosen, "of"), "of")
+            .withColumn("copies", F.least(crossed(place) - crossed(place - 1), F.ceil("rate"))).select("row.*", *new))

@@ -305,3 +305,23 @@ def test_long_runs_of_white_space_are_counted(spark):
     counted = {r["doc_id"]: r["n_tokens"] for r in tokens.with_token_count(df, vocabulary).collect()}
     assert counted[0] == 3_000_001 and counted[1] == 3_000_002 and 1_500_000 <= counted[2] <= 1_500_003
     assert tokens.section_tokens(df.where("doc_id < 2"), vocabulary).agg(F.sum("n_tokens")).first()[0] == counted[0] + counted[1]
+
+
+def test_small_sources_come_as_near_as_an_offset_allows(spark):
+    """Ten documents, one of them much larger than the rest together: no other offset tried takes a better number of words."""
+    pick = random.Random(6)
+    rows = [(10 * s + i, f"s{s}", 5000 + 700 * s if i == 0 else pick.randint(1, 300), "kept") for s in range(8) for i in range(10)]
+    df = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, _source string")
+    found = {}
+    for tries in (1, 64):
+        got = mixing.mix(df, offsets=tries).collect()
+        assert len(got) == 80 and {r["_source"] for r in got} == {"kept"}
+        found[tries] = {r["source"]: abs(sum(x["size"] * x["copies"] for x in got if x["source"] == r["source"]) - r["target"]) for r in got}
+    for s in range(8):
+        mine = sorted((size, doc_id) for doc_id, source, size, _ in rows if source == f"s{s}")
+        target = next(r["target"] for r in got if r["source"] == f"s{s}")
+        rate = target / sum(size for size, _ in mine)
+        totals = [sum(size * (math.floor((i + 1) * rate + o / 4096) - math.floor(i * rate + o / 4096)) for i, (size, _) in enumerate(mine))
+                  for o in range(4096)]
+        best = min(abs(t - target) for t in totals)
+        assert best - 1e-6 <= found[64][f"s{s}"] <= found[1][f"s{s}"] and found[64][f"s{s}"] <= best + 300
