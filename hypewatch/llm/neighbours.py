@@ -14,17 +14,17 @@ def with_next(df: DataFrame, key: str, columns: dict[str, str], rows_per_range:
     last row is followed by the first, and a single row by itself. NULL keys come
     first; rows with equal keys follow each other by the hash of their columns.
 
-    The rows are dealt into key ranges whose bounds are keys of the table, taken
-    from one quantile aggregate. The first row of each range is therefore known
+    The rows are dealt into key ranges of about ``rows_per_range`` rows. Their bounds are the
+    smallest key and keys chosen by a hash, each with the same chance. The first row of each range is therefore known
     beforehand and is sent to the range before it as well, so every range finds
-    its next rows alone. The driver holds the bounds only, ``max_ranges`` at most.
+    its next rows alone. The driver holds the bounds only, about ``max_ranges`` at most.
     """
     least = -(1 << 63)
     position = F.coalesce(F.col(key).cast("bigint"), F.lit(least))
-    ranges = max(1, min(max_ranges, math.ceil(df.count() / rows_per_range)))
-    found = df.select(F.percentile_approx(position, [i / ranges for i in range(ranges)],
-                                          F.lit(20 * ranges + 10_000))).first()[0]
-    bounds = sorted(set(found or [least]))
+    rows, first = df.agg(F.count("*"), F.min(position)).first()
+    every = max(rows_per_range, math.ceil(rows / max_ranges))
+    found = df.where(F.pmod(F.xxhash64(position, F.lit(3)), F.lit(every)) == 0).select(position.alias("bound")).distinct().collect()
+    bounds = sorted({least if first is None else first, *(r["bound"] for r in found)})
     table = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
     steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
     home = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
