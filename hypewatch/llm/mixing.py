@@ -79,16 +79,18 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int =
     targets = source_targets(cells.select(F.when(~F.col("of.none"), F.col("of.name")).alias("source"), (F.col("size") * F.col("rows")).alias("size")),
                              weights, max_copies)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    targets = materialize(targets.select(of.alias("of"), "source_size", "target", rate.alias("rate")))
+    targets = targets.select(of.alias("of"), "source_size", "target", rate.alias("rate"))
 
     crossed = lambda place: F.floor(place * F.col("rate") + F.col("offset"))
     tried = cells.join(targets, "of").withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(offsets)))).withColumn(
         "offset", F.pmod(F.xxhash64(F.lit(seed), "of", "i"), F.lit(1 << 20)) / float(1 << 20))
     taken = F.col("size") * (crossed(F.col("before") + F.col("rows")) - crossed(F.col("before")))
-    missed = tried.groupBy("of", "offset").agg(F.abs(F.sum(taken) - F.first("target")).alias("missed"))
-    chosen = materialize(missed.groupBy("of").agg(F.min_by("offset", F.struct("missed", "offset")).alias("offset")))
+    found = [F.first(c).alias(c) for c in ("source_size", "target", "rate")]
+    missed = tried.groupBy("of", "offset").agg(F.sum(taken).alias("taken"), *found).withColumn("missed", F.abs(F.col("taken") - F.col("target")))
+    best = missed.groupBy("of").agg(F.min_by(F.struct("offset", "source_size", "target", "rate"), F.struct("missed", "offset")).alias("best"))
+    cells = cells.join(materialize(best.select("of", "best.*")), "of")
 
     rank = F.row_number().over(Window.partitionBy(*cell).orderBy("doc_id"))
     place = F.col("before") + F.col("rank")
-    return (placed.withColumn("rank", rank).join(cells, cell).join(targets.join(chosen, "of"), "of")
+    return (placed.withColumn("rank", rank).join(cells, cell)
             .withColumn("copies", F.least(crossed(place) - crossed(place - 1), F.ceil("rate"))).select("row.*", *new))
