@@ -166,17 +166,24 @@ def run_archive_upsert(spark, tables, table):
 
 
 def run_archive_deletions(spark, tables, table):
-    """Merge all landed batches into the id-keyed archive, then drop the tweets their authors deleted.
+    """Merge all landed batches into the id-keyed archive, without the tweets their authors deleted.
 
-    The cleaned archive replaces the old one in one commit. Run it again after
-    later merges, as they can bring a deleted tweet back.
+    Deleted tweets are taken out before the only commit, so no reader sees a version in which
+    one of them is new. Run it again after later merges, as they can bring a deleted tweet back.
     """
     root = table.rstrip("/")
-    run_archive_upsert(spark, tables, root)
-    current = versions.read_version(spark, root)
-    gone = deleted_ids(study.table(spark, tables, "tweet_lines"))
-    if not current.join(gone, "id", "left_semi").isEmpty():
-        versions.replace_newest(spark, root, current.join(gone, "id", "left_anti"))
+    done = versions.committed_versions(spark, root)
+    landed = study.table(spark, tables, "tweet_lines")
+    new, gone = versions.unmerged_lines(spark, root, landed), materialize(deleted_ids(landed))
+    lines = tweets.usable_flat(new).join(gone, "id", "left_anti")
+    current = versions.read_version(spark, root) if done else versions.start_version(study.table(spark, tables, "tweet_archive"))
+    is_new = not new.isEmpty()
+    if not done or not current.join(gone, "id", "left_semi").isEmpty():
+        versions.write_version(spark, root, max(done, default=-1) + 1, versions.merge_lines(current.join(gone, "id", "left_anti"), lines))
+    elif is_new:
+        versions.write_changes(spark, root, max(done) + 1, lines)
+    if is_new:
+        versions.record_batches(root, new)
 
 
 def run_refresh_study(spark, tables, output):

@@ -126,8 +126,12 @@ def test_deleted_tweets_leave_the_archive_once(spark, data_dir, out_dir):
     want = sorted(map(tuple, tweets.archive_without_deleted_tweets(spark, root).collect()), key=repr)
     assert sorted(map(tuple, read_upserted(spark, table).collect()), key=repr) == want
     entry = committed_versions(spark, table)
+    assert len(entry) == 1  # no version with the deleted tweets was ever there to be read
     jobs.run_archive_deletions(spark, root, table)
     assert committed_versions(spark, table) == entry
+    jobs.run_archive_upsert(spark, root, f"{out_dir}/merged")
+    jobs.run_archive_deletions(spark, root, f"{out_dir}/merged")
+    assert sorted(map(tuple, read_upserted(spark, f"{out_dir}/merged").collect()), key=repr) == want
 
 
 def test_delete_notices(spark):
