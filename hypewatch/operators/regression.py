@@ -1,7 +1,7 @@
 """Regressions beyond the plain line: errors that allow for autocorrelation, and several predictors."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypewatch.functions.distributions import t_two_sided_p
@@ -88,3 +88,36 @@ def multiple_fits(rows: DataFrame, models: dict[int, list[str]]) -> DataFrame:
     return (terms.join(errors, "model", "left").withColumn("std_error", error).withColumn("t", F.col("estimate") / F.col("std_error"))
             .select("model", "term", "n", "estimate", "std_error", "t", t_two_sided_p(F.col("t"), df).alias("p"),
                     F.when(F.col("estimate").isNotNull(), 1 - F.col("sse") / F.col("sst")).alias("r2")))
+
+
+def forecasts_from_earlier_rows(rows: DataFrame, order: str, y: str, models: dict[str, list[str]]) -> DataFrame:
+    """For each row and model a forecast of ``y``, by least squares on the rows before it alone.
+
+    ``models`` names the predictors of each forecast. Returns ``order``, n_train (number of
+    earlier rows), ``y`` and the forecasts, which are NULL where the fit is not unique. ``rows`` must be
+    complete and few, such as one per day: running sums in one task carry what a fit needs.
+    """
+    terms = list(dict.fromkeys(t for xs in models.values() for t in xs))
+    z, k = [*terms, y], len(terms)
+    earlier = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.select(order, *z, F.count("*").over(earlier).alias("n"), *[F.avg(v).over(earlier).alias(f"m{i}") for i, v in enumerate(z)],
+                       *[F.covar_pop(z[i], z[j]).over(earlier).alias(f"c{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)])
+    places = {name: [*[terms.index(x) for x in xs], k] for name, xs in models.items()}
+
+    def forecast(batches):
+        for batch in batches:
+            out = batch[[order, "n", y]].rename(columns={"n": "n_train"})
+            for name, at in places.items():
+                out[name] = [_forecast(r, at, [r[terms[i]] for i in at[:-1]]) for r in batch.fillna(0).to_dict("records")]
+            yield out
+
+    fields = ", ".join(f"{name} double" for name in models)
+    return sums.mapInPandas(forecast, f"{order} {rows.schema[order].dataType.simpleString()}, n_train bigint, {y} double, {fields}")
+
+
+def _forecast(sums: dict, at: list[int], x: list[float]) -> float | None:
+    """The fit of the variables at the places ``at`` (the response comes last), at the point ``x``."""
+    chosen = {"n": sums["n"], **{f"m{i}": sums[f"m{a}"] for i, a in enumerate(at)},
+              **{f"c{i}_{j}": sums[f"c{min(a, b)}_{max(a, b)}"] for i, a in enumerate(at) for j, b in enumerate(at) if i <= j}}
+    (_, intercept, _), *slopes = _solve(chosen, [str(a) for a in at[:-1]])
+    return None if intercept is None else intercept + sum(b * v for (_, b, _), v in zip(slopes, x, strict=True))

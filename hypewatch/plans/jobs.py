@@ -2,8 +2,7 @@
 
 Each ``run_*`` function takes input and output locations, builds the lazy
 plan from the other modules and writes the result once. Outputs are new
-folders: a job never overwrites an existing output (the id-keyed archive
-instead adds a new committed version). Run from the command line with::
+folders: a job never overwrites an existing output. Run from the command line with::
 
     python -m hypewatch.plans.jobs <job> --input ... --output ...
 """
@@ -18,14 +17,13 @@ from hypewatch.operators.counting import news_per_day, press_per_day, raw_tweets
 from hypewatch.operators.panel import expand_weeks
 from hypewatch.operators.rankings import top_by_count
 from hypewatch.operators.tweets import (
-    classify_lines, consolidate_lines, deleted_ids, filter_user, flatten_to_archive, query_tweets, union_batches,
+    classify_lines, consolidate_lines, filter_user, flatten_to_archive, query_tweets, union_batches,
 )
-from hypewatch.plans import models, panel, refresh, series, study, tweets
+from hypewatch.plans import authors, forecast, models, panel, refresh, series, study, tweets
 from hypewatch.plans.panel import parse_trend_lines
 from hypewatch.session import materialize
 from hypewatch.sources import writers
 from hypewatch.sources.text import read_lines, read_trend_reports, read_tweet_json
-from hypewatch.streaming import archive as versions
 
 
 def _landed_lines(spark: SparkSession, paths) -> DataFrame:
@@ -142,48 +140,43 @@ def run_regression_suite(spark, tables, output):
     models.regression_suite(spark, tables).write.parquet(output)
 
 
-def run_archive_upsert(spark, tables, table):
-    """Merge all landed batches into the id-keyed archive as one new version.
+def _save_archive(rows, output, view):
+    """Write ``rows`` to a new folder, then let ``view`` of the catalog show them.
 
-    Bad lines are quarantined first; only usable lines take part. The
-    version is visible once committed. Only batches that are not merged yet are
-    read; running again with the same batches writes nothing.
+    Readers of the view see the archive before or after, never a part: the catalog
+    replaces the view in one commit, and only once all rows are written.
     """
-    root = table.rstrip("/")
-    done = versions.committed_versions(spark, root)
-    new = versions.unmerged_lines(spark, root, study.table(spark, tables, "tweet_lines"))
-    if done and new.isEmpty():
-        return max(done)
-    lines = tweets.usable_flat(new)
-    nxt = (max(done) + 1) if done else 0
-    if done:
-        versions.write_changes(spark, root, nxt, lines)
-    else:
-        start = versions.start_version(study.table(spark, tables, "tweet_archive"))
-        versions.write_version(spark, root, nxt, versions.merge_lines(start, lines))
-    versions.record_batches(root, new)
-    return nxt
-
-
-def run_archive_deletions(spark, tables, table):
-    """Merge all landed batches into the id-keyed archive, without the tweets their authors deleted.
-
-    Deleted tweets are taken out before the only commit, so no reader sees a version in which
-    one of them is new. Run it again after later merges, as they can bring a deleted tweet back.
+    rows.write.parquet(output)
+    if view:
+        name = ".".join(f"`{part}`" for part in view.split("."))
+        rows.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{output}`")
+
+
+def run_archive_upsert(spark, tables, output, view=None):
+    """Tweet archive and landed batches -> a table with the latest version of every tweet.
+
+    Bad lines take no part. Each run writes a new folder; ``view`` names the catalog view
+    through which readers find the newest (give an absolute ``output`` then).
     """
-    root = table.rstrip("/")
-    done = versions.committed_versions(spark, root)
-    landed = study.table(spark, tables, "tweet_lines")
-    new, gone = versions.unmerged_lines(spark, root, landed), materialize(deleted_ids(landed))
-    lines = tweets.usable_flat(new).join(gone, "id", "left_anti")
-    current = versions.read_version(spark, root) if done else versions.start_version(study.table(spark, tables, "tweet_archive"))
-    is_new = not new.isEmpty()
-    if not done or not current.join(gone, "id", "left_semi").isEmpty():
-        versions.write_version(spark, root, max(done, default=-1) + 1, versions.merge_lines(current.join(gone, "id", "left_anti"), lines))
-    elif is_new:
-        versions.write_changes(spark, root, max(done) + 1, lines)
-    if is_new:
-        versions.record_batches(root, new)
+    _save_archive(tweets.archive_upsert_by_id(spark, tables), output, view)
+
+
+def run_archive_deletions(spark, tables, output, view=None):
+    """The same table without the tweets their authors deleted."""
+    _save_archive(tweets.archive_without_deleted_tweets(spark, tables), output, view)
+
+
+def run_price_forecast_backtest(spark, tables, output):
+    """Input tables -> forecasts of each day's price change (``days``) and their mean squared errors (``errors``)."""
+    days = materialize(forecast.price_forecast_backtest(spark, tables))
+    days.write.parquet(f"{output.rstrip('/')}/days")
+    forecast.forecast_errors(days).write.parquet(f"{output.rstrip('/')}/errors")
+
+
+def run_tweet_models_without_heavy_authors(spark, tables, output):
+    """Input tables -> the tweet models with and without heavy authors (``models``), and who these are (``authors``)."""
+    folder = output.rstrip("/")
+    authors.tweet_models_without_heavy_authors(spark, tables, save_authors=f"{folder}/authors").write.parquet(f"{folder}/models")
 
 
 def run_refresh_study(spark, tables, output):
@@ -207,8 +200,10 @@ JOBS = {
     "save-series": (run_save_series, ["input", "output"]),
     "panel-from-series": (run_panel_from_series, ["input", "output"]),
     "regression-suite": (run_regression_suite, ["input", "output"]),
-    "archive-upsert": (run_archive_upsert, ["input", "output"]),
-    "archive-deletions": (run_archive_deletions, ["input", "output"]),
+    "archive-upsert": (run_archive_upsert, ["input", "output", "view"]),
+    "archive-deletions": (run_archive_deletions, ["input", "output", "view"]),
+    "price-forecast-backtest": (run_price_forecast_backtest, ["input", "output"]),
+    "tweet-models-without-heavy-authors": (run_tweet_models_without_heavy_authors, ["input", "output"]),
     "refresh-study": (run_refresh_study, ["input", "output"]),
 }
 
@@ -221,11 +216,13 @@ def main(argv=None) -> None:
     parser.add_argument("--quarantine", help="quarantine table folder (tweet-line-quarantine)")
     parser.add_argument("--archive", help="archive folder (tweet-line-quarantine)")
     parser.add_argument("--sql", help="statement over {tweets} (query-tweets)")
+    parser.add_argument("--view", help="catalog view that shall show the new table (archive-upsert, archive-deletions)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"hypewatch {args.job}").getOrCreate()
     fn, params = JOBS[args.job]
     single = args.input[0] if len(args.input) == 1 else args.input
-    values = {"input": single, "output": args.output, "quarantine": args.quarantine, "archive": args.archive, "sql": args.sql}
+    values = {"input": single, "output": args.output, "quarantine": args.quarantine, "archive": args.archive, "sql": args.sql,
+              "view": args.view}
     fn(spark, *[values[p] for p in params])
 
 

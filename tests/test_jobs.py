@@ -7,7 +7,6 @@ from hypewatch.operators.counting import news_per_day
 from hypewatch.operators.tweets import deleted_ids
 from hypewatch.plans import jobs, panel, refresh, tweets
 from hypewatch.sources.text import read_lines, read_pairs, read_per_user, read_tweet_json
-from hypewatch.streaming.archive import committed_versions, read_upserted
 
 
 def write_text(path, lines):
@@ -105,33 +104,24 @@ def test_panel_and_suite_jobs(spark, data_dir, out_dir):
     assert spark.read.parquet(f"{out_dir}/suite").count() == 11
 
 
-def test_archive_upsert_job_is_idempotent(spark, data_dir, out_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    table = f"{out_dir}/upsert"
-    jobs.run_archive_upsert(spark, root, table)
-    first = sorted(map(tuple, read_upserted(spark, table).collect()), key=repr)
-    jobs.run_archive_upsert(spark, root, table)
-    assert sorted(committed_versions(spark, table)) == [0]
-    assert sorted(map(tuple, read_upserted(spark, table).collect()), key=repr) == first
-    want = tweets.archive_upsert_by_id(spark, root)
-    assert sorted(map(tuple, want.collect()), key=repr) == first
-    ids = read_upserted(spark, table).groupBy("id").count().filter(F.col("count") > 1)
-    assert ids.count() == 0
-
-
-def test_deleted_tweets_leave_the_archive_once(spark, data_dir, out_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    table = f"{out_dir}/archive"
-    jobs.run_archive_deletions(spark, root, table)
-    want = sorted(map(tuple, tweets.archive_without_deleted_tweets(spark, root).collect()), key=repr)
-    assert sorted(map(tuple, read_upserted(spark, table).collect()), key=repr) == want
-    entry = committed_versions(spark, table)
-    assert len(entry) == 1  # no version with the deleted tweets was ever there to be read
-    jobs.run_archive_deletions(spark, root, table)
-    assert committed_versions(spark, table) == entry
-    jobs.run_archive_upsert(spark, root, f"{out_dir}/merged")
-    jobs.run_archive_deletions(spark, root, f"{out_dir}/merged")
-    assert sorted(map(tuple, read_upserted(spark, f"{out_dir}/merged").collect()), key=repr) == want
+def sorted_rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_archive_jobs_replace_what_readers_see_at_once(spark, data_dir, out_dir):
+    root, view = os.path.join(data_dir, "sf0.001"), "default.latest_tweets"
+    merged, cleaned = tweets.archive_upsert_by_id(spark, root), tweets.archive_without_deleted_tweets(spark, root)
+    try:
+        jobs.run_archive_upsert(spark, root, f"{out_dir}/merged", view)
+        want = sorted_rows(merged)
+        assert sorted_rows(spark.table(view)) == want and len({r[0] for r in want}) == len(want)
+        for folder in ("first", "again"):
+            jobs.run_archive_deletions(spark, root, f"{out_dir}/{folder}", view)
+            assert sorted_rows(spark.table(view)) == sorted_rows(cleaned)
+        assert sorted_rows(spark.read.parquet(f"{out_dir}/merged")) == want
+        assert len(want) > spark.table(view).count()
+    finally:
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
 
 
 def test_delete_notices(spark):

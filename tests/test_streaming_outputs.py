@@ -1,8 +1,10 @@
 import datetime as dt
+import json
 import os
 
-from hypewatch.streaming import archive
-from hypewatch.streaming.archive import VERSIONED, committed_versions, read_version, version_path, write_changes, write_version
+from hypewatch.schemas import TWEET_ARCHIVE, TWEET_LINES
+from hypewatch.streaming.archive import stream_archive_upsert
+from hypewatch.streaming.counts import stream_tweets_per_day
 from hypewatch.streaming.sources import latest_epoch, latest_per_key, read_epochs, write_epoch
 
 
@@ -19,41 +21,30 @@ def test_replayed_epoch_counts_once(spark, out_dir):
     assert [tuple(r) for r in latest_epoch(spark, out, schema).collect()] == [("x", 5)]
 
 
-def test_versions_commit_and_replay(spark, out_dir):
-    table = os.path.join(out_dir, "t")
-    rows = spark.createDataFrame([(1, "m", None, None, "u", 3, None, None, "archive")], VERSIONED)
-    write_version(spark, table, 0, rows)
-    write_version(spark, table, 1, rows)
-    write_version(spark, table, 1, rows)  # replayed trigger
-    assert sorted(committed_versions(spark, table)) == [0, 1]
-    assert read_version(spark, table).count() == 1
+def test_latest_tweets_follow_the_landed_batches(spark, out_dir):
+    # Made-up tweets: the second batch brings a newer version of one, and an earlier archive holds another.
+    landing, table, checkpoint = [os.path.join(out_dir, x) for x in ("landing", "lines", "checkpoint")]
+    os.makedirs(landing)
+    old = spark.createDataFrame([(1, "old", None, None, "u", 3), (2, "old", None, None, "u", 3), (None,) * 6], TWEET_ARCHIVE)
+
+    def land(batch, *tweets):
+        values = [json.dumps({"id": i, "text": text, "created_at": "Fri Jul 01 12:00:00 +0000 2016"}) for i, text in tweets]
+        lines = [(10 * batch + n, batch, n, dt.datetime(2016, 7, batch), v) for n, v in enumerate([*values, "oops"])]
+        spark.createDataFrame(lines, TWEET_LINES).coalesce(1).write.mode("append").parquet(landing)
 
+    def latest():
+        return {r.id: r.message for r in stream_archive_upsert(spark, landing, old, table, checkpoint).collect()}
 
-def test_changes_hold_only_new_ids_and_are_merged_when_read(spark, out_dir, monkeypatch):
-    table, t = os.path.join(out_dir, "t"), dt.datetime(2016, 7, 1)
-    columns = "id long, message string, date string, user_id long, user string, followers int, landed_at timestamp, line_id long"
-    change = lambda *rows: spark.createDataFrame([(i, m, None, None, "u", 3, t, n) for i, m, n in rows], columns)
-    texts = lambda: {r.id: r.message for r in read_version(spark, table).collect()}
-    write_version(spark, table, 0, spark.createDataFrame(
-        [(i, "old", None, None, "u", 3, None, None, "archive") for i in (1, 2, 3)], VERSIONED))
-    write_changes(spark, table, 1, change((2, "first", 1), (2, "second", 2)))
-    changed = committed_versions(spark, table)[1]
-    assert not changed.full and spark.read.parquet(version_path(table, 1, changed.attempt)).count() == 1
-    assert texts() == {1: "old", 2: "second", 3: "old"}
-    monkeypatch.setattr(archive, "MAX_CHANGES", 2)
-    write_changes(spark, table, 2, change((4, "new", 3)))
-    assert committed_versions(spark, table)[2].full and texts() == {1: "old", 2: "second", 3: "old", 4: "new"}
-    write_changes(spark, table, 2, change((4, "new", 3)))  # replayed trigger
-    assert texts() == {1: "old", 2: "second", 3: "old", 4: "new"}
+    assert latest() == {1: "old", 2: "old"}
+    land(1, (2, "first"), (2, "second"))
+    assert latest() == {1: "old", 2: "second"} == latest()
+    land(2, (2, "third"), (3, "new"))
+    assert latest() == {1: "old", 2: "third", 3: "new"}
+    assert spark.read.parquet(table).count() == 4
 
 
 def test_lines_behind_the_newest_watermark_are_dropped(spark, out_dir):
     # Made-up batches: the second moves the watermark past the day of the others.
-    import json
-
-    from hypewatch.schemas import TWEET_LINES
-    from hypewatch.streaming.counts import stream_tweets_per_day
-
     landing, run = os.path.join(out_dir, "landing"), [os.path.join(out_dir, x) for x in ("out", "checkpoint")]
     os.makedirs(landing)
 
