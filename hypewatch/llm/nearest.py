@@ -5,7 +5,8 @@ its outermost and of its innermost members are known. As q.v lies within
 |q| * |v - p| of q.p, these give, for a query, a score that its k best results
 reach at least, and a score that no member of a cell can exceed. The query is sent
 only to cells that can still hold a result, is solved in each, and the best results
-of all cells are merged.
+of all cells are merged. Queries near the same pivot share blocks, as they ask the same
+cells, and a cell's vectors are copied only to blocks that ask it.
 """
 
 import numpy as np
@@ -28,7 +29,7 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), width)
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 64, rows: int = 20_000,
+def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int | None = None, rows: int = 20_000,
                  queries_per_block: int = 4_096) -> DataFrame:
     """The ``k`` highest inner products of each query: query_id, rank, vec_id, score.
 
@@ -37,11 +38,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: in
     rows of its own vec_id. Ties go to the smaller vec_id. Scores are exact up to 2^53.
 
     Cells with more than ``rows`` vectors are solved in parts, and more than
-    ``queries_per_block`` queries in blocks. The driver holds the pivots and
-    the k + 1 smallest distances of each cell.
+    ``queries_per_block`` queries of a pivot in blocks. The driver holds the pivots and
+    the k + 1 smallest distances of each cell. Without ``pivots``, there are a quarter of the
+    square root of the number of vectors, from 64 to 512.
     """
     vectors, queries = (df.where("vec_id is not null and v is not null") for df in (vectors, queries))
-    wide = vectors.agg(F.max(F.size("v"))).first()[0] or 0
+    wide, total = vectors.agg(F.max(F.size("v")), F.count("*")).first()
+    pivots = pivots or min(512, max(64, int(total ** 0.5 / 4)))
     if not wide:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     fill = F.concat("v", F.array_repeat(F.lit(0).cast("bigint"), F.lit(wide) - F.size("v"))).alias("v")
@@ -67,16 +70,19 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: in
     cells = size.index.to_numpy()
     radius, parts = size["radius"].to_numpy(), -(-size["n"].to_numpy() // rows)
 
+    def asks(q):
+        """For each row of q, which of the cells can hold one of its results."""
+        dot, norm = q @ centre.T, np.sqrt((q * q).sum(1))[:, None]
+        sure, last = dot[:, held] - norm * near, k + own
+        floor = np.partition(sure, -last, axis=1)[:, -last] if sure.shape[1] >= last else np.full(len(q), -np.inf)
+        return dot[:, cells] + norm * radius >= (floor - 1)[:, None]
+
     def route(batches):
         for batch in batches:
-            q = _matrix(batch.column(1), wide)
-            dot, norm = q @ centre.T, np.sqrt((q * q).sum(1))[:, None]
-            sure = np.sort(dot[:, held] - norm * near, axis=1)
-            floor = sure[:, -(k + own)] if sure.shape[1] >= k + own else np.full(len(q), -np.inf)
-            useful = dot[:, cells] + norm * radius >= (floor - 1)[:, None]
-            row, at = np.nonzero(useful)
+            q = _matrix(batch.column("v"), wide)
+            row, at = np.nonzero(np.concatenate([asks(q[low:low + 512]) for low in range(0, len(q), 512)] or [np.zeros((0, len(cells)), bool)]))
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(cells[at].astype(np.int32))],
-                                             ["vec_id", "v", "cell"])
+                                             ["vec_id", "v", "home", "block", "cell"])
 
     def solve(data: pa.Table, asked: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
@@ -96,14 +102,21 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: in
                     found["score"].append(row[at].astype(np.int64))
         return pa.table({n: pa.array(np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64)) for n, x in found.items()})
 
-    blocks = max(1, -(-queries.count() // queries_per_block))
-    part = F.element_at(F.array(*[F.lit(int(n)) for n in np.bincount(cells, parts, len(centre))]), F.col("cell") + 1)
-    task = ["cell", "part", "block"]
-    asked = (queries.mapInArrow(route, "vec_id bigint, v array<bigint>, cell int")
-             .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), part - 1))))
-    data = (placed.select("vec_id", "v", "cell").withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(3)), part).cast("int"))
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    def by_cell(numbers):
+        return F.element_at(F.array(*[F.lit(int(n)) for n in numbers]), F.col("cell") + 1)
+
+    homes = materialize(queries.mapInArrow(place, "vec_id bigint, v array<bigint>, cell int, distance double"))
+    sizes = homes.groupBy("cell").count().toPandas().set_index("cell")["count"].reindex(range(len(centre)), fill_value=0)
+    blocks, part = by_cell(np.maximum(1, -(-sizes // queries_per_block))), by_cell(np.maximum(1, np.bincount(cells, parts, len(centre))))
+    block = F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("block")
+    routed = (homes.select("vec_id", "v", F.col("cell").alias("home"), block)
+              .mapInArrow(route, "vec_id bigint, v array<bigint>, home int, block int, cell int"))
+    task = ["cell", "part", "home", "block"]
+    asked = routed.withColumn("part", F.explode(F.sequence(F.lit(0), part - 1)))
+    # One row for each cell, with the few numbers of the blocks that ask it.
+    asking = materialize(routed.select("cell", "home", "block").distinct().groupBy("cell").agg(F.collect_list(F.struct("home", "block")).alias("by")))
+    data = (placed.select("vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id", F.lit(3)), part).cast("int").alias("part"))
+            .join(F.broadcast(asking), "cell").select("vec_id", "v", "cell", "part", F.inline("by")))
     found = data.groupBy(*task).cogroup(asked.groupBy(*task)).applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -73,12 +73,9 @@ URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block",
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by rule or host reputation.
 
-    A page counts as bad where at least one in 50 of its marks of text is a run of
-    symbols such as ``###`` or ``$$$``, the sign of machine-made filler.
+    Nobody has labelled the pages, so their outcomes come from signs of their prose.
     """
-    html = F.col("html")
-    junk = F.regexp_count(html, F.lit(r"[#$%&*]{3}")) * 50 > F.regexp_count(html, F.lit(" "))
-    pages = _table(spark, root, "pages").select("page_id", "url", junk.alias("bad"))
+    pages = _table(spark, root, "pages").select("page_id", "url", url_filter.page_outcome(F.col("html")).alias("bad"))
     return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_share")
 
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Second labels under which countries register names, as in example.co.uk.
+COUNTRY_SUFFIXES = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -38,6 +40,43 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return found
 
 
+def _name(host: Column) -> Column:
+    """The host without user, port and closing dot."""
+    return F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*+$", ""), F.lit("."))
+
+
+def suffix_of(host: Column, second: Sequence[str] = COUNTRY_SUFFIXES) -> Column:
+    """The part of a host under which anyone can register a name: ``com``, ``co.uk``; an address of numbers is one as a whole."""
+    name = _name(host)
+    last, two = F.substring_index(name, ".", -1), F.substring_index(name, ".", -2)
+    by_country = F.substring_index(two, ".", 1).isin(*second) & (F.length(last) == 2) & (two != last)
+    return F.when(name.rlike(r"^([0-9.]++|\[.*\])$"), name).when(by_country, two).otherwise(last)
+
+
+def domain_of(host: Column, suffix: Column) -> Column:
+    """The registered domain: the suffix and the label before it, if there is one."""
+    name = _name(host)
+    before = F.substring_index(F.substr(name, F.lit(1), F.length(name) - F.length(suffix) - 1), ".", -1)
+    return F.when(F.length(name) > F.length(suffix), F.concat_ws(".", before, suffix)).otherwise(suffix)
+
+
+def page_outcome(html: Column) -> Column:
+    """Whether a page is bad (true), good (false) or not clear (NULL), by four signs of its prose.
+
+    Prose is what stands between two tags and has at least five words. The signs are: fewer than 20
+    words; one word in ten without a letter or digit; a third of the passages repeated; words that are on
+    average shorter than 3 or longer than 12 characters. Two signs make a page bad, none makes it good.
+    """
+    prose = F.filter(F.split(html, "<[^<>]*+>"), lambda x: x.rlike(r"^\s*+(\S++\s++){4}\S"))
+    text = F.array_join(prose, "\n")
+    n = F.regexp_count(text, F.lit(r"\S++"))
+    length = F.try_divide(F.length(F.regexp_replace(text, r"\s++", "")), n)
+    signs = [n < 20, F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}\p{N}]++(?!\S)")) * 10 >= n,
+             (F.size(prose) - F.size(F.array_distinct(prose))) * 3 >= F.size(prose), ~F.coalesce(length.between(3, 12), F.lit(False))]
+    found = sum((sign.cast("int") for sign in signs), F.lit(0))
+    return F.when(found >= 2, True).when(found == 0, False)
+
+
 def _posterior(children: DataFrame, child: str, parent: str, parents: DataFrame) -> DataFrame:
     """Posterior (good and bad counts, prior included) of each child, given each parent's mean.
 
@@ -67,13 +106,13 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
     ``outcomes`` has columns host and bad (true, false, or NULL for pages without
     a label, whose hosts get their prior). Hosts are summed up before any join.
-    The registered domain is the last two labels of a host, the suffix the last.
+    See ``suffix_of`` and ``domain_of`` for the levels above a host.
     Before any label is seen, one page in ten is taken to be bad.
     """
     hosts = outcomes.groupBy("host").agg(F.count("bad").cast("double").alias("n"),
                                          F.sum(F.coalesce(F.col("bad").cast("double"), F.lit(0.0))).alias("bad"))
-    hosts = (hosts.withColumn("domain", F.substring_index("host", ".", -2))
-             .withColumn("suffix", F.substring_index("host", ".", -1)).withColumn("top", F.lit(0)))
+    hosts = (hosts.withColumn("suffix", suffix_of(F.col("host"))).withColumn("domain", domain_of(F.col("host"), F.col("suffix")))
+             .withColumn("top", F.lit(0)))
     up = lambda df, child, *keep: df.groupBy(child, *keep).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     domains, suffixes = up(hosts, "domain", "suffix"), up(hosts, "suffix", "top")
     every = up(hosts, "top").select("top", ((F.col("bad") + 0.1) / (F.col("n") + 1)).alias("mean"))
@@ -93,10 +132,14 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]], max_bad: floa
     share of bad pages, mean - z * sd, is above ``max_bad``. A NULL url, or one
     without ``://``, has an empty host and path and is judged like any host.
     """
-    read = (pages.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url"))).drop("url")
-            .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)))
-    known = host_reputation(read.select("host", "bad")).select("host", F.col("mean").alias("_mean"), F.col("sd").alias("_sd"))
-    sure = F.col("_mean") - z * F.col("_sd") > max_bad
-    return (read.drop("bad").join(known, "host", "left").withColumn("rule", F.col("_rule.rule"))
-            .withColumn("verdict", F.coalesce("_rule.verdict", F.when(sure, "block").otherwise("allow")))
-            .withColumn("bad_share", F.col("_mean")).drop("_rule", "_mean", "_sd"))
+    added = ["host", "path", "rule", "verdict", "bad_share"]
+    others = [F.col(f"`{c}`") for c in pages.columns if c not in ["url", "bad", *added]]
+    host, path = host_of(F.col("url")), path_of(F.col("url"))
+    read = pages.select(F.struct(F.lit(0).alias(""), *others).alias("page"), host.alias("host"), path.alias("path"), "bad",
+                        matching_rule(host, path, rules).alias("fits"))
+    known = host_reputation(read.select("host", "bad"))
+    sure = F.col("mean") - z * F.col("sd") > max_bad
+    return (read.join(known, "host", "left")
+            .select(*[F.col("page")[c].alias(c) for c in pages.columns if c not in ["url", "bad", *added]], "host", "path",
+                    F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", F.when(sure, "block").otherwise("allow")).alias("verdict"),
+                    F.col("mean").alias("bad_share")))
