@@ -5,7 +5,7 @@ its outermost and of its innermost members are known. As q.v lies within
 |q| * |v - p| of q.p, these give, for a query, a score that its k best results
 reach at least, and a score that no member of a cell can exceed. The query is sent
 only to cells that can still hold a result, is solved in each, and the best results
-of all cells are merged. Queries near the same pivot share blocks, as they ask the same
+of all cells are merged. Queries near the same or like pivots share blocks, as they ask the same
 cells, and a cell's vectors are copied only to blocks that ask it.
 """
 
@@ -38,7 +38,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: in
     rows of its own vec_id. Ties go to the smaller vec_id. Scores are exact up to 2^53.
 
     Cells with more than ``rows`` vectors are solved in parts, and more than
-    ``queries_per_block`` queries of a pivot in blocks. The driver holds the pivots and
+    ``queries_per_block`` queries in blocks. The driver holds the pivots and
     the k + 1 smallest distances of each cell. Without ``pivots``, there are a quarter of the
     square root of the number of vectors, from 64 to 512.
     """
@@ -82,7 +82,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: in
             q = _matrix(batch.column("v"), wide)
             row, at = np.nonzero(np.concatenate([asks(q[low:low + 512]) for low in range(0, len(q), 512)] or [np.zeros((0, len(cells)), bool)]))
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(cells[at].astype(np.int32))],
-                                             ["vec_id", "v", "home", "block", "cell"])
+                                             ["vec_id", "v", "block", "cell"])
 
     def solve(data: pa.Table, asked: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
@@ -103,20 +103,24 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: in
         return pa.table({n: pa.array(np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64)) for n, x in found.items()})
 
     def by_cell(numbers):
-        return F.element_at(F.array(*[F.lit(int(n)) for n in numbers]), F.col("cell") + 1)
+        return F.element_at(F.array(*[F.lit(int(n)).cast("bigint") for n in numbers]), F.col("cell") + 1)
 
     homes = materialize(queries.mapInArrow(place, "vec_id bigint, v array<bigint>, cell int, distance double"))
-    sizes = homes.groupBy("cell").count().toPandas().set_index("cell")["count"].reindex(range(len(centre)), fill_value=0)
-    blocks, part = by_cell(np.maximum(1, -(-sizes // queries_per_block))), by_cell(np.maximum(1, np.bincount(cells, parts, len(centre))))
-    block = F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("block")
-    routed = (homes.select("vec_id", "v", F.col("cell").alias("home"), block)
-              .mapInArrow(route, "vec_id bigint, v array<bigint>, home int, block int, cell int"))
-    task = ["cell", "part", "home", "block"]
-    asked = routed.withColumn("part", F.explode(F.sequence(F.lit(0), part - 1)))
+    sizes = homes.groupBy("cell").count().toPandas().set_index("cell")["count"].reindex(range(len(centre)), fill_value=0).to_numpy()
+    # Queries stand in a row, those of like pivots side by side, and blocks are cut from this row.
+    like = np.argsort(centre @ np.linalg.svd(centre - centre.mean(0), full_matrices=False)[2][0])
+    first = np.zeros(len(centre), np.int64)
+    first[like[1:]] = np.cumsum(sizes[like])[:-1]
+    spot = by_cell(first) + F.pmod(F.xxhash64("vec_id"), by_cell(np.maximum(1, sizes)))
+    part = by_cell(np.maximum(1, np.bincount(cells, parts, len(centre))))
+    routed = (homes.select("vec_id", "v", F.floor(spot / queries_per_block).cast("int").alias("block"))
+              .mapInArrow(route, "vec_id bigint, v array<bigint>, block int, cell int"))
+    task = ["cell", "part", "block"]
+    asked = routed.withColumn("part", F.explode(F.sequence(F.lit(0), part.cast("int") - 1)))
     # One row for each cell, with the few numbers of the blocks that ask it.
-    asking = materialize(routed.select("cell", "home", "block").distinct().groupBy("cell").agg(F.collect_list(F.struct("home", "block")).alias("by")))
+    asking = materialize(routed.groupBy("cell").agg(F.collect_set("block").alias("blocks")))
     data = (placed.select("vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id", F.lit(3)), part).cast("int").alias("part"))
-            .join(F.broadcast(asking), "cell").select("vec_id", "v", "cell", "part", F.inline("by")))
+            .join(F.broadcast(asking), "cell").select("vec_id", "v", "cell", "part", F.explode("blocks").alias("block")))
     found = data.groupBy(*task).cogroup(asked.groupBy(*task)).applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
