@@ -3,9 +3,8 @@
 Landed batches are files in a landing folder, one file per batch, holding
 the columns of ``tweet_lines``. Streams read them with a given schema in
 landing order and run with ``availableNow``: they process what has landed
-and stop. The day-window count takes one batch per trigger, because its
-watermark depends on the batches before; the other streams give the same
-result however batches are grouped and take several per trigger. Every job
+and stop. Results do not depend on how batches are grouped into triggers, so a
+trigger takes many; which tweets are too late is decided batch by batch. Every job
 keeps a checkpoint, so a restart resumes where the last committed trigger
 ended.
 """

@@ -6,10 +6,12 @@ from pyspark.sql import types as T
 
 from hypewatch.functions.text import hashtags
 from hypewatch.operators.tweets import classify_lines
-from hypewatch.streaming.sources import landed_batches, latest_epoch, newest_watermark, read_snapshot, run_to_end, write_epoch
+from hypewatch.streaming.sources import EVER, landed_batches, latest_epoch, read_snapshot, run_to_end, with_open_days, write_epoch
 
 HOURS = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("hour", T.LongType()), T.StructField("n", T.LongType()),
                       T.StructField("done", T.BooleanType())])
+IDS = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("hour", T.LongType()), T.StructField("id", T.LongType())])
+BATCHES = T.StructType([T.StructField("landed_at", T.TimestampType()), T.StructField("batch", T.IntegerType()), T.StructField("latest", T.TimestampType())])
 
 
 def burst_hours(hours: DataFrame, least: int = 5, times: int = 3) -> DataFrame:
@@ -27,43 +29,53 @@ def join_hours(found: DataFrame) -> DataFrame:
                     F.timestamp_seconds((F.col("last") + 1) * 3600).alias("burst_end"), F.col("n").alias("n_tweets")))
 
 
-def _closed(hours: DataFrame, days: int) -> int:
-    """The first hour that later lines can still change: lines of earlier days are dropped as too late."""
-    newest = hours.agg(F.max("hour")).first()[0]
-    return (newest // 24 - days) * 24 if newest is not None else 0
+def _first_open_hour(batches: DataFrame, days: int) -> int:
+    """The first hour that later lines can still change, also those of further files of the newest batch."""
+    first = with_open_days(batches, f"{days} days").agg(F.max("open_from")).first()[0]
+    return first * 24 if first is not None else EVER * 24
 
 
-def _open_bursts(hours: DataFrame, days: int) -> DataFrame:
-    return burst_hours(hours.where("not done")).where(F.col("hour") >= _closed(hours, days))
+def _counted(ids: DataFrame) -> DataFrame:
+    return ids.groupBy("hashtag", "hour").agg(F.count("*").alias("n"))
 
 
-def stream_attention_bursts(spark: SparkSession, landing: str, output: str, checkpoint: str, days: int = 21) -> DataFrame:
+def stream_attention_bursts(spark: SparkSession, landing: str, output: str, checkpoint: str, days: int = 21,
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Bursts of every hashtag, kept current as batches land.
 
-    A tweet counts once in its hour, however often it is delivered. Lines are dropped as too late once
-    their day ended ``days`` before the latest tweet of earlier triggers; the ids of such days are
-    forgotten. Each trigger adds its new tweets to the hours of the trigger before and writes
-    what is still needed: burst hours, and all hours that can change or lie in the day before one that can.
+    A tweet counts once in its hour, however often it is delivered. Lines are dropped as too late once their day ended
+    ``days`` before the latest tweet of the batches that landed earlier, batch by batch even if a trigger takes many.
+    Each trigger writes what later ones need, one epoch each: the latest tweet of every batch, the tweet ids of hours
+    that could change, burst hours that cannot change any more, and the counts of the day before those that can.
     """
-    lines = classify_lines(landed_batches(spark, landing, 1)).withWatermark("created_at", f"{days} days")
-    usable = F.col("reason").isNull() & F.col("created_at").isNotNull()
-    tags = (lines.select("created_at", F.window("created_at", "1 day").alias("day"), "id",
-                         F.explode(F.when(usable, hashtags(F.col("text")))).alias("hashtag"))
-            .select("day", "id", "hashtag", F.floor(F.unix_micros("created_at") / 3_600_000_000).alias("hour"))
-            .dropDuplicates(["day", "hashtag", "hour", "id"]))
+    lines = classify_lines(landed_batches(spark, landing, files_per_trigger)).where(F.col("created_at").isNotNull())
+    tweets = lines.select("landed_at", "batch", "created_at", "id", F.when(F.col("reason").isNull(), hashtags(F.col("text"))).alias("hashtags"))
+    batches, ids, hours = (f"{output.rstrip('/')}/{name}" for name in ("batches", "ids", "hours"))
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
-        kept = read_snapshot(spark, output, HOURS, epoch_id - 1)
-        new = batch.groupBy("hashtag", "hour").agg(F.count("*").alias("n"))
-        hours = (kept.where("not done").select("hashtag", "hour", "n").union(new).groupBy("hashtag", "hour").agg(F.sum("n").alias("n"))).persist()
-        start, end = _closed(kept, days), _closed(hours, days)
-        over = burst_hours(hours).where(F.col("hour").between(start, end - 1)).withColumn("done", F.lit(True))
-        needed = hours.where(F.col("hour") >= end - 24).withColumn("done", F.lit(False))
-        write_epoch(kept.where("done").union(over).union(needed), output, epoch_id)
-        hours.unpersist()
-
-    with newest_watermark(spark):
-        run_to_end(tags.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).queryName("attention_bursts").start())
-    hours = latest_epoch(spark, output, HOURS)
-    return join_hours(hours.where("done").select("hashtag", "hour", "n").union(_open_bursts(hours, days)))
+        batch = batch.persist()
+        known = read_snapshot(spark, batches, BATCHES, epoch_id - 1)
+        latest = known.union(batch.select("landed_at", "batch", "created_at")).groupBy("landed_at", "batch").agg(F.max("latest").alias("latest"))
+        write_epoch(latest.coalesce(1), batches, epoch_id)
+        landed = read_snapshot(spark, batches, BATCHES, epoch_id)
+        start, end = _first_open_hour(known, days), _first_open_hour(landed, days)
+
+        limits = F.broadcast(with_open_days(landed, f"{days} days")).alias("b")
+        new = (batch.alias("t").join(limits, F.expr("t.landed_at <=> b.landed_at and t.batch <=> b.batch"))
+               .withColumn("hour", F.floor(F.unix_micros("created_at") / 3_600_000_000)).where(F.col("hour") >= F.col("open_from") * 24)
+               .select(F.explode("hashtags").alias("hashtag"), "hour", "id"))
+        write_epoch(read_snapshot(spark, ids, IDS, epoch_id - 1).union(new).where(F.col("hour") >= start).distinct(), ids, epoch_id)
+        batch.unpersist()
+
+        kept = read_snapshot(spark, hours, HOURS, epoch_id - 1)
+        counts = kept.where("not done").drop("done").union(_counted(read_snapshot(spark, ids, IDS, epoch_id))).persist()
+        over = burst_hours(counts).where(F.col("hour").between(start, end - 1)).withColumn("done", F.lit(True))
+        needed = counts.where(F.col("hour").between(end - 24, end - 1)).withColumn("done", F.lit(False))
+        write_epoch(kept.where("done").union(over).union(needed), hours, epoch_id)
+        counts.unpersist()
+
+    run_to_end(tweets.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).queryName("attention_bursts").start())
+    end, kept = _first_open_hour(latest_epoch(spark, batches, BATCHES), days), latest_epoch(spark, hours, HOURS)
+    counts = kept.where("not done").drop("done").union(_counted(latest_epoch(spark, ids, IDS).where(F.col("hour") >= end)))
+    return join_hours(kept.where("done").drop("done").union(burst_hours(counts).where(F.col("hour") >= end)))

@@ -126,3 +126,16 @@ def test_bursts_of_attention(spark, tmp_path, landing):
     rows += [(a, b + 3, *rest) for a, b, *rest in more]
     got = sorted(map(tuple, stream_attention_bursts(spark, landing.folder, *args).collect()))
     assert got == bursts(rows) and len(got) > 10
+
+
+def test_a_backlog_takes_few_triggers(spark, tmp_path, landing):
+    # Made-up batches: the last ones bring tweets of the first day, which is closed by then.
+    rows = landing([(START + dt.timedelta(days=3 * i), [tweet(100 * i + k, START + dt.timedelta(days=3 * i * (i < 10)), "#ore") for k in range(6)] + [notice(100 * i)])
+                    for i in range(12)])
+    streams = {stream_attention_bursts: 10}
+    for stream, n in streams.items():
+        args = [str(tmp_path / stream.__name__ / x) for x in ("out", "checkpoint")]
+        assert stream(spark, landing.folder, *args).count() == n, stream
+        # A trigger without lines may follow the first, to evict state.
+        assert len([x for x in os.listdir(f"{args[1]}/commits") if x.isdigit()]) <= 2, stream
+    assert len(rows) == 84
