@@ -9,56 +9,64 @@ from hypewatch.functions.dates import utc_day
 from hypewatch.operators.rankings import rank_top
 from hypewatch.operators.tweets import read_tweet_fields, tweet_objects, usable_tweets
 from hypewatch.streaming.sources import (
-    GROUPED_FILES, landed_batches, latest_epoch, latest_per_key, newest_watermark, read_log, read_snapshot, run_to_end, write_epoch,
+    GROUPED_FILES, landed_batches, latest_epoch, latest_per_key, newest_watermark, open_from, read_log, read_snapshot, run_to_end, with_open_days,
+    write_epoch,
 )
 
 DAY_COUNTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType())])
+BATCH_DAYS = T.StructType([T.StructField("day", T.DateType()), T.StructField("landed_at", T.TimestampType()),
+                           T.StructField("batch", T.IntegerType()), T.StructField("n", T.LongType()),
+                           T.StructField("latest", T.TimestampType())])
 USER_DAY_COUNTS = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("day", T.DateType()),
                                 T.StructField("n", T.LongType())])
 RANKING = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("user_name", T.StringType()),
                         T.StructField("n", T.LongType())])
 
 
-def _close_days(spark: SparkSession, counts: DataFrame, closed: str, watermark: str | None) -> None:
-    """Append the days that ended at or before the watermark to ``closed``, unless they are there."""
-    if watermark:
-        final = counts.filter(F.date_add("day", 1) <= F.lit(watermark[:10]).cast("date"))
+def _close_days(spark: SparkSession, counts: DataFrame, closed: str, first_open: int | None) -> None:
+    """Append the days before ``first_open`` to ``closed``, unless they are there."""
+    if first_open is not None:
+        final = counts.filter(F.unix_date("day") < first_open)
         (final.join(read_log(spark, closed, DAY_COUNTS), "day", "left_anti").coalesce(1)
          .write.mode("append").parquet(closed))
 
 
 def stream_tweets_per_day(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                          lateness: str = "21 days", closed: str | None = None) -> DataFrame:
+                          lateness: str = "21 days", closed: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Tweet lines per UTC creation day in one-day event-time windows.
 
-    The watermark trails the latest creation instant of earlier triggers by
-    ``lateness``; a line whose day ended at or before the watermark is
-    dropped, and a day's state is evicted once the watermark passes its end.
-    Each trigger puts the days it changed (update mode) in their place in the counts of
-    the trigger before and writes all days to its own epoch folder; the newest one is the result. A day whose window the
-    watermark has passed can no longer change; at the end of each call such days are
-    added to the table ``closed``, each once. Window state lives in the checkpoint, so a
-    restart resumes the counts.
+    A line is dropped when its day ended ``lateness`` or more before the latest creation
+    instant of the batches that landed earlier. The windows are counted per batch, so this rule
+    is applied batch by batch even if a trigger takes many; the watermark only evicts the state of
+    windows that no later trigger can change. Each trigger puts the counts it changed (update
+    mode) in their place among those of the trigger before and writes all to its own epoch folder.
+    Days that can no longer change are added to the table ``closed`` at the end of each
+    call, each once. Window state lives in the checkpoint, so a restart resumes the counts.
     """
-    # One batch per trigger: the watermark, and so which lines are late,
-    # depends on the batches that came before.
-    fields = read_tweet_fields(landed_batches(spark, landing, 1), keys=["created_at"]).filter(F.col("created_at").isNotNull())
-    counts = (fields.select("created_at").withWatermark("created_at", lateness)
-              .groupBy(F.window("created_at", "1 day")).agg(F.count(F.lit(1)).alias("n")))
+    fields = read_tweet_fields(landed_batches(spark, landing, files_per_trigger), keys=["created_at"]).filter(F.col("created_at").isNotNull())
+    counts = (fields.select("created_at", "landed_at", "batch").withWatermark("created_at", lateness)
+              .groupBy(F.window("created_at", "1 day"), "landed_at", "batch")
+              .agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("latest")))
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select(utc_day(F.col("window.start")).alias("day"), "n")
-        earlier = read_snapshot(spark, output, DAY_COUNTS, epoch_id - 1)
-        write_epoch(earlier.join(changed, "day", "left_anti").union(changed).coalesce(1), output, epoch_id)
+        changed = batch.select(utc_day(F.col("window.start")).alias("day"), "landed_at", "batch", "n", "latest")
+        rows = read_snapshot(spark, output, BATCH_DAYS, epoch_id - 1).union(changed)
+        # Counts only grow, so the larger one is the newer one.
+        newest = rows.groupBy("day", "landed_at", "batch").agg(F.max("n").alias("n"), F.max("latest").alias("latest"))
+        write_epoch(newest.coalesce(1), output, epoch_id)
 
     with newest_watermark(spark):
-        query = (counts.writeStream.outputMode("update").foreachBatch(emit)
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-                 .queryName("tweets_per_day").start())
-        run_to_end(query)
-    result = latest_epoch(spark, output, DAY_COUNTS).select("day", "n")
-    if closed and query.lastProgress:
-        _close_days(spark, result, closed, query.lastProgress["eventTime"].get("watermark"))
+        run_to_end(counts.writeStream.outputMode("update").foreachBatch(emit)
+                   .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+                   .queryName("tweets_per_day").start())
+    rows = latest_epoch(spark, output, BATCH_DAYS)
+    batches = with_open_days(rows.groupBy("landed_at", "batch").agg(F.max("latest").alias("latest")), lateness)
+    on_time = (rows.alias("r").join(batches.alias("b"), F.expr("r.landed_at <=> b.landed_at and r.batch <=> b.batch"))
+               .filter(F.unix_date("day") >= F.col("open_from")))
+    result = on_time.groupBy("day").agg(F.sum("n").alias("n"))
+    if closed:
+        _close_days(spark, result, closed, batches.agg(open_from(F.max("latest"), lateness)).first()[0])
     return result
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from hypewatch.schemas import TWEET_LINES
 from hypewatch.streaming.bursts import stream_attention_bursts
+from hypewatch.streaming.counts import stream_tweets_per_day
 from hypewatch.streaming.matching import stream_deleted_tweets, stream_first_deliveries
 
 START = dt.datetime(2016, 6, 20)
@@ -132,10 +133,11 @@ def test_a_backlog_takes_few_triggers(spark, tmp_path, landing):
     # Made-up batches: the last ones bring tweets of the first day, which is closed by then.
     rows = landing([(START + dt.timedelta(days=3 * i), [tweet(100 * i + k, START + dt.timedelta(days=3 * i * (i < 10)), "#ore") for k in range(6)] + [notice(100 * i)])
                     for i in range(12)])
-    streams = {stream_attention_bursts: 10}
+    streams = {stream_attention_bursts: 10, stream_tweets_per_day: 10}
     for stream, n in streams.items():
         args = [str(tmp_path / stream.__name__ / x) for x in ("out", "checkpoint")]
         assert stream(spark, landing.folder, *args).count() == n, stream
         # A trigger without lines may follow the first, to evict state.
         assert len([x for x in os.listdir(f"{args[1]}/commits") if x.isdigit()]) <= 2, stream
-    assert len(rows) == 84
+    days = stream_tweets_per_day(spark, landing.folder, *[str(tmp_path / "stream_tweets_per_day" / x) for x in ("out", "checkpoint")])
+    assert len(rows) == 84 and {r.n for r in days.collect()} == {6}
