@@ -9,7 +9,7 @@ from hypewatch.functions.dates import utc_day
 from hypewatch.operators.rankings import rank_top
 from hypewatch.operators.tweets import read_tweet_fields, tweet_objects, usable_tweets
 from hypewatch.streaming.sources import (
-    GROUPED_FILES, landed_batches, latest_epoch, latest_per_key, newest_watermark, open_from, read_log, read_snapshot, run_to_end, with_open_days,
+    landed_batches, latest_epoch, latest_per_key, newest_watermark, open_from, read_log, read_snapshot, run_to_end, with_open_days,
     write_epoch,
 )
 
@@ -90,7 +90,7 @@ def stream_user_daily_counts(spark: SparkSession, landing: str, output: str, che
 
 
 def stream_top_users(spark: SparkSession, landing: str, output: str, checkpoint: str, k: int = 10,
-                     files_per_trigger: int = GROUPED_FILES) -> DataFrame:
+                     files_per_trigger: int | None = None) -> DataFrame:
     """Ranking of the k names with the most tweet lines, redone every trigger.
 
     The stream keeps one running count per name (complete mode); after
