@@ -134,7 +134,7 @@ def test_a_backlog_takes_few_triggers(spark, tmp_path, landing):
     rows = landing([(START + dt.timedelta(days=3 * i), [tweet(100 * i + k, START + dt.timedelta(days=3 * i * (i < 10)), "#ore") for k in range(6)] + [notice(100 * i)])
                     for i in range(12)])
     streams = {stream_attention_bursts: 10, stream_tweets_per_day: 10, stream_deleted_tweets: 12,
-               stream_user_daily_counts: 10, stream_top_users: 1, }
+               stream_user_daily_counts: 10, stream_top_users: 1, stream_first_deliveries: 72}
     for stream, n in streams.items():
         args = [str(tmp_path / stream.__name__ / x) for x in ("out", "checkpoint")]
         assert stream(spark, landing.folder, *args).count() == n, stream
